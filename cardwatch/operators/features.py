@@ -47,9 +47,14 @@ def merchant_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def with_amount_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach `amt_mean` and `amt_stddev` from a one-row statistics table by broadcast."""
-    one_row = stats.select("amt_mean", "amt_stddev")
+def with_amount_stats(df: DataFrame, stats: DataFrame, prefix: str = "_stats_") -> DataFrame:
+    """Attach `<prefix>amt_mean` and `<prefix>amt_stddev` from a one-row statistics table by broadcast.
+
+    The table has exactly one row, so the broadcast is bounded whatever the data size.
+    """
+    one_row = stats.select(
+        F.col("amt_mean").alias(f"{prefix}amt_mean"), F.col("amt_stddev").alias(f"{prefix}amt_stddev")
+    )
     return df.crossJoin(F.broadcast(one_row))
 
 
@@ -65,20 +70,23 @@ def unusual_amount(amt: Column, mean: Column, stddev: Column, k: int = UNUSUAL_A
     return F.when(value > mean + F.lit(k) * stddev, F.lit(1)).otherwise(F.lit(0))
 
 
+_MEAN, _SD = "_stats_amt_mean", "_stats_amt_stddev"
+
+
 def with_amount_zscore(df: DataFrame, stats: DataFrame, keep_stats: bool = True) -> DataFrame:
-    """Attach `amt_zscore` (and, with `keep_stats`, the statistics it used)."""
-    out = with_amount_stats(df, stats).withColumn(
-        "amt_zscore", zscore(F.col("amt"), F.col("amt_mean"), F.col("amt_stddev"))
-    )
-    return out if keep_stats else out.drop("amt_mean", "amt_stddev")
+    """Attach `amt_zscore` (and, with `keep_stats`, the `amt_mean` and `amt_stddev` it used)."""
+    out = with_amount_stats(df, stats).withColumn("amt_zscore", zscore(F.col("amt"), F.col(_MEAN), F.col(_SD)))
+    if keep_stats:
+        return out.withColumnsRenamed({_MEAN: "amt_mean", _SD: "amt_stddev"})
+    return out.drop(_MEAN, _SD)
 
 
 def with_unusual_amount(df: DataFrame, stats: DataFrame, k: int = UNUSUAL_AMOUNT_STDDEVS) -> DataFrame:
     """Attach `unusual_amount` from fitted statistics."""
     return (
         with_amount_stats(df, stats)
-        .withColumn("unusual_amount", unusual_amount(F.col("amt"), F.col("amt_mean"), F.col("amt_stddev"), k))
-        .drop("amt_mean", "amt_stddev")
+        .withColumn("unusual_amount", unusual_amount(F.col("amt"), F.col(_MEAN), F.col(_SD), k))
+        .drop(_MEAN, _SD)
     )
 
 
