@@ -8,7 +8,9 @@ field of the wrong JSON type reads as null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard base64: alphabet characters, then at most two '=' of end padding.
@@ -100,6 +102,26 @@ def json_records(text: Column) -> Column:
     return F.filter(indexed, lambda r: F.schema_of_variant(r["record"]).startswith("OBJECT"))
 
 
-def is_json_object_text(text: Column) -> Column:
-    """True when the text is a valid JSON object (cheap prefix test plus a full parse)."""
-    return text.rlike(r"^\s*\{") & parse_json(text).isNotNull()
+def json_object(text: Column) -> Column:
+    """The text parsed into a Variant when it is a JSON object, else null.
+
+    A text that starts with `{` and parses as JSON is an object, so one parse suffices.
+    """
+    return F.when(text.rlike(r"^\s*\{"), parse_json(text))
+
+
+def with_parsed(
+    df: DataFrame, text: Column, derive: Callable[[Column], dict[str, Column]] | None = None
+) -> DataFrame:
+    """Attach `_doc` (the text as a JSON object Variant) and columns derived from it.
+
+    The parse and the derived columns are computed once per row inside a
+    one-element generator. A later filter on a derived column (accepted,
+    rejected, usable) cannot be pushed below the generator, so the optimizer
+    never copies the parse into the filter condition and parses twice.
+    """
+    def fields(doc: Column) -> Column:
+        cols = {"_doc": doc, **(derive(doc) if derive else {})}
+        return F.struct(*[c.alias(name) for name, c in cols.items()])
+
+    return df.select("*", F.inline(F.transform(F.array(json_object(text)), fields)))

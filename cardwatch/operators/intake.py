@@ -7,10 +7,11 @@ ignored. The timestamp is the only required field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.codec import is_json_object_text, json_double, json_integer, json_string, json_type, parse_json
+from cardwatch.functions.codec import json_double, json_integer, json_string, json_type, with_parsed
+from cardwatch.sources.tables import spread_for_cpu
 from cardwatch.functions.timestamps import day_part, parse_date_text, parse_timestamp_text
 
 REASON_INVALID_JSON = "invalid_json"
@@ -21,17 +22,19 @@ _TS = "$.trans_date_trans_time"
 
 
 def with_body(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Attach `_doc` (the parsed body, null unless it is a JSON object)."""
-    return requests.withColumn("_doc", F.when(is_json_object_text(F.col(body)), parse_json(F.col(body))))
+    """Attach `_doc` (the parsed body, null unless it is a JSON object).
+
+    Parsing is CPU-bound, so a batch read in fewer tasks than cores is spread first.
+    """
+    return with_parsed(spread_for_cpu(requests), F.col(body))
 
 
-def rejection_reason() -> F.Column:
+def rejection_reason(doc: Column) -> Column:
     """Why a parsed request is rejected, or null when it is accepted.
 
     Checked in order: body not a JSON object; timestamp absent, null or empty;
     timestamp not a string holding a valid timestamp text.
     """
-    doc = F.col("_doc")
     ts_type = json_type(doc, _TS)
     ts_text = json_string(doc, _TS)
     missing = ts_type.isNull() | (ts_type == "VOID") | (ts_text == "")
@@ -42,9 +45,9 @@ def rejection_reason() -> F.Column:
     )
 
 
-def validate_intake(requests: DataFrame) -> DataFrame:
-    """Requests with `_doc` and `reason` attached (null reason: accepted)."""
-    return with_body(requests).withColumn("reason", rejection_reason())
+def validate_intake(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Requests with `_doc` and `reason` attached (null reason: accepted), each computed once per row."""
+    return with_parsed(spread_for_cpu(requests), F.col(body), lambda doc: {"reason": rejection_reason(doc)})
 
 
 def rejections(validated: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from cardwatch.functions.codec import decode_status, decode_text, json_records
 from cardwatch.operators.features import clean_amount
+from cardwatch.sources.tables import spread_for_cpu
 
 RAW_CHANNEL = "txn-raw-push"
 FEATURE_CHANNEL = "txn-features-pull"
@@ -31,7 +32,7 @@ def decode_envelopes(bus: DataFrame) -> DataFrame:
     """One row per delivery: ids, subscription name, publish time, decode status and text."""
     data = F.col("envelope.message.data")
     status = decode_status(data)
-    return bus.select(
+    return spread_for_cpu(bus).select(
         "delivery_id",
         "delivered_at",
         "delivery_attempt",

@@ -49,3 +49,18 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, **options: s
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """Stream over stored table `name` in `folder`."""
     return read_stream(spark, table_path(folder, name), TABLES[name], **options)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin a batch over the default parallelism when its scan yields fewer tasks.
+
+    For CPU-heavy per-row work (JSON parsing, base64 decoding) on inputs stored as
+    a few large row groups. A scan that already has enough tasks, and every
+    stream, is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
