@@ -90,6 +90,26 @@ def json_double(value: Column, path: str) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
+_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+_FLOAT_TYPES = ["DOUBLE", "FLOAT"]
+
+
+def is_json_number(value: Column, path: str) -> Column:
+    """True when the value at `path` is a JSON number (not a string, boolean or null)."""
+    kind = json_type(value, path)
+    return kind.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | kind.startswith("DECIMAL")
+
+
+def json_number(value: Column, path: str) -> Column:
+    """Double at `path` when it is a JSON number; strings and other types give null."""
+    return F.when(is_json_number(value, path), F.try_variant_get(value, path, "double"))
+
+
+def json_whole_number(value: Column, path: str) -> Column:
+    """Exact integer at `path` when it is a whole JSON number (`1`, `1.0`, `7000001467.0`), else null."""
+    return F.when(is_json_number(value, path), json_integer(value, path))
+
+
 def json_records(text: Column) -> Column:
     """Array of (pos, record) structs: one for a JSON object, one per element of an array of objects.
 

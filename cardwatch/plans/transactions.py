@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.timestamps import day_part as day_part_of
 from cardwatch.operators import cleaning, encoding, features, metrics, profiles, scaling
 from cardwatch.operators.split import with_split
-from cardwatch.schema import FREQUENCY_CODE_COLUMNS, FULL_PROFILE_COLUMNS, STORED_CODE_COLUMNS
+from cardwatch.schema import CARD_TXNS, FREQUENCY_CODE_COLUMNS, FULL_PROFILE_COLUMNS, STORED_CODE_COLUMNS
 from cardwatch.session import job_folder
 from cardwatch.sources.messages import encode_messages, write_channel
 from cardwatch.sources.tables import read_table
@@ -474,6 +474,14 @@ def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.duplicate_transactions(card_txns(spark, folder))
 
 
+DUPLICATE_TRANSACTIONS_SQL = (
+    "SELECT trans_num, count(*) AS copies, min(id) AS first_id, max(id) AS last_id, count(DISTINCT struct_pack("
+    + ", ".join(c for c in CARD_TXNS.fieldNames() if c != "id")
+    + ")) AS distinct_versions, count(DISTINCT struct_pack(amt)) > 1 AS amount_changed "
+    "FROM card_txns GROUP BY trans_num HAVING count(*) >= 2"
+)
+
+
 def rule_predictions(df: DataFrame) -> DataFrame:
     """The export with `prediction` = unusual_amount from whole-table statistics (a rule-based scorer)."""
     out = features.with_unusual_amount(df, features.amount_stats(df))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.functions.codec import STATUS_OK, json_double, json_integer, json_string
+from cardwatch.functions.codec import STATUS_OK, json_number, json_string, json_whole_number
 from cardwatch.operators.models import load_artifacts, score
 from cardwatch.operators.routing import route_predictions
 from cardwatch.sources.messages import FEATURE_CHANNEL, decode_envelopes, message_records, on_channel
@@ -29,12 +29,12 @@ def carried_features(bus: DataFrame, dedupe=distinct_message_stream) -> DataFram
     rec = F.col("record")
 
     def flag(path: str):
-        return json_integer(rec, path).try_cast("int")
+        return json_whole_number(rec, path).try_cast("int")
 
     out = records.select(
         "message_id",
         json_string(rec, "$.trans_num").alias("trans_num"),
-        json_double(rec, "$.amt").alias("amt"),
+        json_number(rec, "$.amt").alias("amt"),
         flag("$.unusual_amount").alias("unusual_amount"),
         flag("$.uncommon_merchant").alias("uncommon_merchant"),
         flag("$.late_night_transaction").alias("late_night_transaction"),

@@ -39,6 +39,7 @@ CASES = {
     "hourly_fraud_profile": (transactions.hourly_fraud_profile, transactions.HOURLY_FRAUD_PROFILE_SQL),
     "day_part_fraud_profile": (transactions.day_part_fraud_profile, transactions.DAY_PART_FRAUD_PROFILE_SQL),
     "card_activity_summary": (transactions.card_activity_summary, transactions.CARD_ACTIVITY_SUMMARY_SQL),
+    "duplicate_transactions": (transactions.duplicate_transactions, transactions.DUPLICATE_TRANSACTIONS_SQL),
     "confusion_matrix": (transactions.confusion_matrix, transactions.CONFUSION_MATRIX_SQL),
     "prediction_accuracy": (transactions.prediction_accuracy, transactions.PREDICTION_ACCURACY_SQL),
     "classification_report": (transactions.classification_report, transactions.CLASSIFICATION_REPORT_SQL),
