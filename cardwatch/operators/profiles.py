@@ -114,3 +114,26 @@ def card_activity_summary(df: DataFrame, ts: str = "trans_date_trans_time") -> D
         F.min(ts).alias("first_ts"),
         F.max(ts).alias("last_ts"),
     )
+
+
+# Amount bands: upper bounds (exclusive) of the positive bands, in dollars, and their names.
+AMOUNT_BAND_BOUNDS = [10, 50, 200, 1000]
+AMOUNT_BAND_NAMES = ["missing", "refund_or_zero", "0-10", "10-50", "50-200", "200-1000", "1000+"]
+
+
+def amount_band_profile(df: DataFrame) -> DataFrame:
+    """Per amount band: volume, frauds and fraud rate. Null and NaN amounts form the band 'missing'."""
+    amt = clean_amount(F.col("amt"))
+    order = F.when(amt.isNull(), F.lit(0)).when(amt <= 0, F.lit(1))
+    for i, bound in enumerate(AMOUNT_BAND_BOUNDS):
+        order = order.when(amt < bound, F.lit(i + 2))
+    order = order.otherwise(F.lit(len(AMOUNT_BAND_BOUNDS) + 2))
+    grouped = df.groupBy(order.alias("band_order")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(F.sum("is_fraud"), F.lit(0)).cast("bigint").alias("frauds"),
+    )
+    names = F.array(*[F.lit(n) for n in AMOUNT_BAND_NAMES])
+    return grouped.select(
+        F.element_at(names, F.col("band_order") + 1).alias("amount_band"), "band_order", "transactions", "frauds",
+        _rate("frauds", "transactions").alias("fraud_rate"),
+    )

@@ -103,3 +103,41 @@ def orphan_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def misrouted_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert messages whose record does not predict fraud."""
     return verdicts.misrouted_alerts(read_table(spark, folder, "bus_messages"))
+
+
+LATE_DELIVERY_SECONDS = 300
+
+
+def delivery_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscription: deliveries, redeliveries, and how long deliveries lag behind publishing."""
+    bus = read_table(spark, folder, "bus_messages")
+    lag = F.timestamp_diff("MICROSECOND", F.col("envelope.message.publish_time"), F.col("delivered_at")) / 1e6
+    rows = bus.select(
+        F.substring_index(F.col("envelope.subscription"), "/", -1).alias("subscription"),
+        F.col("delivery_attempt"), lag.alias("lag"),
+    )
+    return rows.groupBy("subscription").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("delivery_attempt") > 1).alias("redeliveries"),
+        F.count_if(F.col("lag") > LATE_DELIVERY_SECONDS).alias("late_deliveries"),
+        F.avg("lag").alias("mean_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+    )
+
+
+DELIVERY_LAG_PROFILE_SQL = f"""
+WITH r AS (SELECT regexp_extract(envelope.subscription, '[^/]*$') AS subscription, delivery_attempt,
+  (epoch_us(delivered_at) - epoch_us(envelope.message.publish_time)) / 1e6 AS lag FROM bus_messages)
+SELECT subscription, count(*) AS deliveries, count(*) FILTER (WHERE delivery_attempt > 1) AS redeliveries,
+  count(*) FILTER (WHERE lag > {LATE_DELIVERY_SECONDS}) AS late_deliveries, avg(lag) AS mean_lag_seconds,
+  max(lag) AS max_lag_seconds
+FROM r GROUP BY subscription
+"""
+
+
+def unscored_history_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents whose transaction key no decodable result or alert record carries: never scored."""
+    history = read_table(spark, folder, "txn_history")
+    scored = verdicts.scored_messages(read_table(spark, folder, "bus_messages")).where(F.col("trans_num").isNotNull())
+    never = history.join(scored.select("trans_num"), on="trans_num", how="left_anti")
+    return never.select("doc_id", "trans_num", "ingest_seq", "inserted_at")

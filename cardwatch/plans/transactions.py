@@ -482,6 +482,21 @@ DUPLICATE_TRANSACTIONS_SQL = (
 )
 
 
+def fraud_rate_by_amount_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rate per amount band, to see where the unusual-amount threshold falls against fraud."""
+    return profiles.amount_band_profile(card_txns(spark, folder))
+
+
+FRAUD_RATE_BY_AMOUNT_BAND_SQL = """
+WITH b AS (SELECT is_fraud, CASE WHEN amt IS NULL OR isnan(amt) THEN 0 WHEN amt <= 0 THEN 1 WHEN amt < 10 THEN 2
+  WHEN amt < 50 THEN 3 WHEN amt < 200 THEN 4 WHEN amt < 1000 THEN 5 ELSE 6 END AS band_order FROM card_txns)
+SELECT ['missing', 'refund_or_zero', '0-10', '10-50', '50-200', '200-1000', '1000+'][band_order + 1] AS amount_band,
+  band_order::INTEGER AS band_order, count(*) AS transactions, coalesce(sum(is_fraud), 0)::BIGINT AS frauds,
+  coalesce(sum(is_fraud), 0)::DOUBLE / count(*) AS fraud_rate
+FROM b GROUP BY band_order
+"""
+
+
 def rule_predictions(df: DataFrame) -> DataFrame:
     """The export with `prediction` = unusual_amount from whole-table statistics (a rule-based scorer)."""
     out = features.with_unusual_amount(df, features.amount_stats(df))

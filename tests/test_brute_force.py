@@ -204,3 +204,10 @@ def test_session_tag_audit(spark, folder):
             expected.add((h["doc_id"], h["trans_date_trans_time"], h["trans_session"], tag))
     got = {tuple(r) for r in messages.session_tag_audit(spark, folder).collect()}
     assert got == expected
+
+
+def test_unscored_history_documents(spark, folder):
+    carried = {rec["trans_num"] for _, _, rec, _ in scored(folder) if isinstance(rec.get("trans_num"), str)}
+    expected = {(h["doc_id"], h["trans_num"]) for h in table(folder, "txn_history") if h["trans_num"] not in carried}
+    got = {(r["doc_id"], r["trans_num"]) for r in messages.unscored_history_documents(spark, folder).collect()}
+    assert got == expected

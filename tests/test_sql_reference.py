@@ -46,6 +46,8 @@ CASES = {
     "auc_roc": (transactions.auc_roc, transactions.AUC_ROC_SQL),
     "route_predictions": (transactions.route_predictions, transactions.ROUTE_PREDICTIONS_SQL),
     "dedupe_redeliveries": (messages.dedupe_redeliveries, messages.DEDUPE_REDELIVERIES_SQL),
+    "fraud_rate_by_amount_band": (transactions.fraud_rate_by_amount_band, transactions.FRAUD_RATE_BY_AMOUNT_BAND_SQL),
+    "delivery_lag_profile": (messages.delivery_lag_profile, messages.DELIVERY_LAG_PROFILE_SQL),
 }
 
 
