@@ -194,9 +194,9 @@ def with_basic_features(df: DataFrame, fitted: FittedFeatures, ts: str = "trans_
     )
 
 
-def basic_feature_matrix(df: DataFrame, fitted: FittedFeatures) -> DataFrame:
-    """id, the four basic inputs and the label, for rows whose amount is neither null nor NaN."""
+def basic_feature_matrix(df: DataFrame, fitted: FittedFeatures, keep: tuple[str, ...] = ()) -> DataFrame:
+    """id, the four basic inputs and the label (plus `keep` columns), for rows whose amount is neither null nor NaN."""
     usable = df.where(clean_amount(F.col("amt")).isNotNull())
     return with_basic_features(usable, fitted).select(
-        "id", "amt", "unusual_amount", "uncommon_merchant", "late_night_transaction", "is_fraud"
+        "id", "amt", "unusual_amount", "uncommon_merchant", "late_night_transaction", "is_fraud", *keep
     )

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from cardwatch.operators.features import FittedFeatures, basic_feature_matrix, clean_amount, fit_features
 from cardwatch.operators.metrics import auc_roc, confusion_counts
-from cardwatch.operators.split import train_test
+from cardwatch.operators.split import is_test_row
 from cardwatch.schema import BASIC_FEATURES
 
 LABEL = "is_fraud"
@@ -83,17 +83,31 @@ def usable_rows(df: DataFrame) -> DataFrame:
 
 
 class SplitFeatures:
-    """A hash split of usable rows, with features fitted on the training side only."""
+    """A hash split of usable rows, with features fitted on the training side only.
+
+    Features of both sides are computed in one pass and cached once, spread over
+    at least the cluster's parallelism so that every core takes part in the
+    iterative model fits that read them. Rows are placed by a hash of `id` and
+    sorted inside each partition: tree ensembles sample rows per partition, so a
+    fixed layout makes a fit reproducible for a given partition count.
+    """
 
     def __init__(self, df: DataFrame):
-        train, test = train_test(usable_rows(df))
-        self.fitted = fit_features(train)
-        self.train = basic_feature_matrix(train, self.fitted).persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = basic_feature_matrix(test, self.fitted).persist(StorageLevel.MEMORY_AND_DISK)
+        usable = usable_rows(df).withColumn("_test", is_test_row(F.col("trans_num")))
+        self.fitted = fit_features(usable.where(~F.col("_test")))
+        spark = df.sparkSession
+        parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        matrix = (
+            basic_feature_matrix(usable, self.fitted, keep=("_test",))
+            .repartition(parts, "id")
+            .sortWithinPartitions("id")
+        )
+        self.matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
+        self.train = self.matrix.where(~F.col("_test")).drop("_test")
+        self.test = self.matrix.where(F.col("_test")).drop("_test")
 
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        self.matrix.unpersist()
 
 
 def evaluate(scored: DataFrame, name: str) -> DataFrame:
