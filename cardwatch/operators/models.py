@@ -98,7 +98,7 @@ class SplitFeatures:
         spark = df.sparkSession
         parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         matrix = (
-            basic_feature_matrix(usable, self.fitted, keep=("_test",))
+            basic_feature_matrix(usable, self.fitted, keep=("_test", "trans_num"))
             .repartition(parts, "id")
             .sortWithinPartitions("id")
         )

@@ -139,9 +139,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
     """
     split = models.SplitFeatures(card_txns(spark, folder))
     try:
-        keyed = split.train.join(
-            models.usable_rows(card_txns(spark, folder)).select("id", "trans_num"), on="id"
-        ).withColumn("fold", (split_bucket(F.col("trans_num"), "fold") % TUNING_FOLDS).cast("int"))
+        keyed = split.train.withColumn("fold", (split_bucket(F.col("trans_num"), "fold") % TUNING_FOLDS).cast("int"))
         estimator = models.random_forest()
         grid = (
             ParamGridBuilder()
