@@ -10,6 +10,25 @@ from cardwatch.schema import TRANSACTION_COLUMNS
 
 REQUIRED_FIELDS = ["trans_date_trans_time", "cc_num", "merchant", "amt", "trans_num"]
 
+# Cardholder text columns the trainer casts to strings.
+TEXT_COLUMNS = ["first", "last", "gender", "street", "city", "state"]
+
+# Names an export may give its unnamed index column.
+INDEX_COLUMN_NAMES = ["Unnamed: 0", "_c0", "", "Id", "id"]
+
+
+def cast_columns(df: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """Cast columns to the given types (by default the cardholder text columns to string)."""
+    types = types or {c: "string" for c in TEXT_COLUMNS}
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
+
+
+def normalize_columns(df: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
+    """Name the export's index column `id` (whatever header it had) and drop helper columns."""
+    index = next((c for c in INDEX_COLUMN_NAMES if c in df.columns), None)
+    out = df.withColumnRenamed(index, "id") if index not in (None, "id") else df
+    return out.drop(*drop)
+
 
 def filter_fraud(df: DataFrame) -> DataFrame:
     """Rows labelled as fraud, unchanged; repeated lines stay repeated."""

@@ -242,6 +242,21 @@ def full_feature_frame(df: DataFrame, codes: DataFrame, fitted: features.FittedF
     return out.select(*FULL_PROFILE_COLUMNS)
 
 
+def select_features(
+    df: DataFrame, profile: str, fitted: features.FittedFeatures, codes: DataFrame | None = None
+) -> DataFrame:
+    """Model inputs of a profile: `basic` (id, four inputs, label) or `full` (the 33 ordered columns).
+
+    `codes` is the category dictionary for the full profile; by default the
+    frequency codes of `df` itself.
+    """
+    if profile == "basic":
+        return features.basic_feature_matrix(df, fitted)
+    if profile == "full":
+        return full_feature_frame(df, codes if codes is not None else encoding.frequency_codes(df, STORED_CODE_COLUMNS), fitted)
+    raise ValueError(f"unknown feature profile: {profile}")
+
+
 def feature_matrix_full(spark: SparkSession, folder: str) -> DataFrame:
     """All 33 full-profile inputs, with frequency codes for the category columns."""
     df = card_txns(spark, folder)

@@ -2,14 +2,16 @@
 
 The export's first header field is the unnamed index column: blank, or
 `Unnamed: 0` as pandas writes it. Reading applies the declared schema by
-position, so either header form gives an `id` column, and nothing is inferred:
+position, so either header form gives an `id` column, and by default nothing is inferred:
 `zip` stays an integer and 19-digit card numbers stay exact.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from cardwatch.operators.cleaning import normalize_columns
 from cardwatch.schema import CARD_TXNS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -31,16 +33,20 @@ CSV_OPTIONS = {
 }
 
 
-def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a transaction export with the declared `card_txns` schema, columns in export order.
+def read_transactions_csv(spark: SparkSession, path: str, schema: StructType | None = CARD_TXNS) -> DataFrame:
+    """Read a transaction export with a declared schema (by default `card_txns`), columns in export order.
 
     The header line is skipped, not matched by name (`enforceSchema`), so a blank
     or `Unnamed: 0` first field both become `id`. Malformed lines fail the read.
+    With `schema=None` the types are inferred instead, which costs an extra pass
+    over the file, and the index column is renamed to `id` from its header name.
     """
-    reader = spark.read.schema(CARD_TXNS).option("enforceSchema", "true").option("mode", "FAILFAST")
+    reader = spark.read.option("mode", "FAILFAST")
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    if schema is None:
+        return normalize_columns(reader.option("inferSchema", "true").csv(path))
+    return reader.schema(schema).option("enforceSchema", "true").csv(path)
 
 
 def write_transactions_csv(df: DataFrame, path: str, index_header: str = "") -> None:
