@@ -35,6 +35,7 @@ def python_status(data):
         return "bad_utf8", None
 
 
+# Payloads made up for the test, several deliberately corrupted.
 CASES = [
     None, "", b64('{"a": 1}'), b64("é ünïcode ✓"), "eyJhIjoxfQ", "ey JhIjoxfQ==", "!!!!",
     "YQ==YQ==", "/w==", b64('{"a":1}') + "\n", "YWJj", "YQ=", "YWI=",
@@ -86,6 +87,7 @@ def _requests(spark, bodies):
 
 
 def test_validation_reasons_in_order(spark):
+    # Made-up intake bodies for the test, including deliberately malformed ones.
     bodies = [
         '{"trans_date_trans_time": "2026-03-02 10:00:00", "cc_num": "4000000000000000001", "amt": "12.50"}',
         '{"trans_date_trans_time": "2026-03-02 10:00:00"',
@@ -112,6 +114,7 @@ def test_validation_reasons_in_order(spark):
 
 
 def test_latest_arrival_wins_over_payment_time(spark):
+    # Made-up intake bodies for the test.
     bodies = ['{"trans_date_trans_time": "2026-03-02 10:00:00"}', '{"trans_date_trans_time": "2020-01-01 01:00:00"}', "{bad"]
     records = intake.intake_records(intake.validate_intake(_requests(spark, bodies)))
     latest = intake.latest_record(records).collect()
@@ -140,6 +143,7 @@ def _bus(spark, rows):
 
 
 def test_verdict_sent_twice_flags_only_its_documents(spark):
+    # Made-up scored-result messages and history documents for the test.
     fraud = b64(json.dumps({"trans_num": "t1", "predictions": 1.0}))
     genuine = b64(json.dumps({"trans_num": "t2", "predictions": 0.0}))
     unknown = b64(json.dumps([{"trans_num": "zz", "predictions": 1.0}]))
@@ -162,6 +166,7 @@ def test_verdict_sent_twice_flags_only_its_documents(spark):
 
 
 def test_decode_keeps_redeliveries_and_subscription_name(spark):
+    # Made-up deliveries for the test; "%%%" is deliberately not base64.
     bus = _bus(spark, [("txn-raw-push", "a", b64("{}")), ("txn-raw-push", "a", b64("{}")), ("alerts-push", "b", "%%%")])
     out = decode_envelopes(bus).orderBy("delivery_id").collect()
     assert [(r["subscription"], r["status"]) for r in out] == [("txn-raw-push", "ok"), ("txn-raw-push", "ok"), ("alerts-push", "bad_base64")]
