@@ -139,5 +139,5 @@ def unscored_history_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Stored documents whose transaction key no decodable result or alert record carries: never scored."""
     history = read_table(spark, folder, "txn_history")
     scored = verdicts.scored_messages(read_table(spark, folder, "bus_messages")).where(F.col("trans_num").isNotNull())
-    never = history.join(scored.select("trans_num"), on="trans_num", how="left_anti")
+    never = history.join(scored.select("trans_num").distinct(), on="trans_num", how="left_anti")
     return never.select("doc_id", "trans_num", "ingest_seq", "inserted_at")
