@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.timestamps import day_of_week, late_night
+from cardwatch.operators.lookup import lookup_counts
 
 UNCOMMON_MERCHANT_THRESHOLD = 10
 UNUSUAL_AMOUNT_STDDEVS = 3
@@ -96,11 +97,11 @@ def with_uncommon_merchant(
     """Attach `uncommon_merchant`: 1 when the merchant's fitted count is below `threshold`.
 
     A merchant absent from the counts has count 0 and is uncommon; a null merchant
-    never matches and gets 0. The join is left outer on the exact name. Adaptive
-    execution turns it into a broadcast join when the counts are small at run time,
-    and splits a hot merchant's partition when they are not.
+    never matches and gets 0. Names match exactly. The lookup splits hot
+    merchants (a single merchant may hold a large share of all payments) from
+    the rest, so no task receives all rows of one merchant.
     """
-    joined = df.join(counts.select("merchant", "merchant_count"), on="merchant", how="left")
+    joined = lookup_counts(df, counts.select("merchant", "merchant_count"), "merchant", "merchant_count")
     count = F.coalesce(F.col("merchant_count"), F.lit(0))
     flagged = joined.withColumn(
         "uncommon_merchant",

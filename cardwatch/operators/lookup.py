@@ -1,10 +1,15 @@
-"""Size-checked broadcast for lookup tables."""
+"""Lookups into tables of per-key values: size-checked broadcast and hot-key splitting."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot when it holds at least this share of all rows; at most 1 / share keys can be hot.
+HOT_KEY_SHARE = 0.001
+# Rows of a hot key that one task takes after the split.
+ROWS_PER_TASK = 2_000_000
+
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     """`lookup` marked for broadcast when it holds at most `max_rows` rows, else unchanged.
@@ -15,3 +20,44 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if rows <= max_rows else lookup
+
+
+def lookup_counts(
+    df: DataFrame, counts: DataFrame, key: str, count: str,
+    hot_share: float = HOT_KEY_SHARE, rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Left-join `df` to `counts` (one row per `key`, `count` = that key's rows in the data).
+
+    Keys holding at least `hot_share` of all counted rows are hot. There are at
+    most 1 / `hot_share` of them, so they are broadcast, and their rows take the
+    count from the broadcast table. Each hot row also gets a salt that spreads
+    that key over count / `rows_per_task` shuffle partitions, and matches nothing
+    on the shuffled side, so no single task receives a hot key's rows. All other
+    keys join by an ordinary shuffle join (or broadcast, when adaptive execution
+    finds the counts small at run time).
+    """
+    total = counts.agg(F.sum(count).alias("_total"))
+    with_total = counts.crossJoin(F.broadcast(total))
+    is_hot = F.col(count) >= F.col("_total") * F.lit(hot_share)
+    hot = with_total.where(is_hot).select(
+        F.col(key).alias("_hot_key"),
+        F.col(count).alias("_hot_count"),
+        F.ceil(F.col(count) / F.lit(rows_per_task)).cast("long").alias("_hot_buckets"),
+    )
+    light = with_total.where(~is_hot).select(F.col(key).alias("_light_key"), F.col(count).alias("_light_count"))
+
+    flagged = df.join(F.broadcast(hot), df[key] == F.col("_hot_key"), "left")
+    salt = F.when(
+        F.col("_hot_count").isNotNull(),
+        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_hot_buckets")) + F.lit(1),
+    ).otherwise(F.lit(0))
+    salted = flagged.withColumn("_salt", salt)
+    light_salted = light.withColumn("_light_salt", F.lit(0).cast("long"))
+    joined = salted.join(
+        light_salted,
+        (salted[key] == light_salted["_light_key"]) & (salted["_salt"] == light_salted["_light_salt"]),
+        "left",
+    )
+    return joined.withColumn(count, F.coalesce(F.col("_hot_count"), F.col("_light_count"))).drop(
+        "_hot_key", "_hot_count", "_hot_buckets", "_salt", "_light_key", "_light_count", "_light_salt"
+    )

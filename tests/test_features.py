@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.timestamps import day_part, late_night, parse_date_text, parse_timestamp_text
 from cardwatch.operators import features, profiles
+from cardwatch.operators.lookup import lookup_counts
 
 NAN = float("nan")
 
@@ -126,3 +127,14 @@ def test_date_text_both_forms(spark):
     df = spark.createDataFrame([("1990-01-31",), ("01/31/1990",), ("1990-02-30",), ("junk",), (None,)], "d string")
     got = [r[0] for r in df.select(parse_date_text(F.col("d"))).collect()]
     assert got == [dt.date(1990, 1, 31), dt.date(1990, 1, 31), None, None, None]
+
+
+def test_hot_key_lookup_equals_plain_join(spark):
+    rows = [(i, "hot") for i in range(60)] + [(100 + i, f"m{i % 7}") for i in range(30)] + [(200, None), (201, "absent")]
+    df = spark.createDataFrame(rows, "id int, merchant string")
+    counts = features.merchant_counts(df.where("merchant != 'absent'"))
+    split = lookup_counts(df, counts, "merchant", "merchant_count", hot_share=0.3, rows_per_task=7)
+    plain = df.join(counts, "merchant", "left")
+    assert sorted(tuple(r) for r in split.select("id", "merchant", "merchant_count").collect()) == sorted(
+        tuple(r) for r in plain.select("id", "merchant", "merchant_count").collect()
+    )
