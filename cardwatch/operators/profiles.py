@@ -137,3 +137,27 @@ def amount_band_profile(df: DataFrame) -> DataFrame:
         F.element_at(names, F.col("band_order") + 1).alias("amount_band"), "band_order", "transactions", "frauds",
         _rate("frauds", "transactions").alias("fraud_rate"),
     )
+
+
+def card_hourly_bursts(df: DataFrame, ts: str = "trans_date_trans_time") -> DataFrame:
+    """Per card: its busiest clock hour (ties: the earliest), the payments and frauds in it, and active hours.
+
+    Two aggregations, each combined map-side: payments per (card, hour), then
+    the busiest hour per card. A card with a large share of all payments is
+    reduced to one row per hour before any shuffle, unlike a window per card.
+    """
+    hourly = df.where(F.col(ts).isNotNull()).groupBy("cc_num", F.date_trunc("hour", ts).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_fraud"), F.lit(0)).cast("bigint").alias("frauds")
+    )
+    # Busiest first, then earliest: the smallest (-n, hour) wins; no time-zone conversion is involved.
+    rank_key = F.struct(-F.col("n"), F.col("hour"))
+    per_card = hourly.groupBy("cc_num").agg(
+        F.min_by(F.struct("hour", "n", "frauds"), rank_key).alias("top"), F.count(F.lit(1)).alias("active_hours")
+    )
+    return per_card.select(
+        "cc_num",
+        F.col("top.hour").alias("busiest_hour"),
+        F.col("top.n").alias("busiest_hour_transactions"),
+        F.col("top.frauds").alias("busiest_hour_frauds"),
+        "active_hours",
+    )

@@ -484,6 +484,22 @@ FROM card_txns GROUP BY cc_num
 """
 
 
+def card_hourly_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's busiest clock hour and the frauds in it, to spot short bursts of card fraud."""
+    return profiles.card_hourly_bursts(card_txns(spark, folder))
+
+
+CARD_HOURLY_BURSTS_SQL = """
+WITH h AS (SELECT cc_num, date_trunc('hour', trans_date_trans_time) AS hour, count(*) AS n,
+             coalesce(sum(is_fraud), 0)::BIGINT AS frauds
+           FROM card_txns WHERE trans_date_trans_time IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY cc_num ORDER BY n DESC, hour) AS rn,
+        count(*) OVER (PARTITION BY cc_num) AS active_hours FROM h)
+SELECT cc_num, hour AS busiest_hour, n AS busiest_hour_transactions, frauds AS busiest_hour_frauds, active_hours
+FROM r WHERE rn = 1
+"""
+
+
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction keys on several lines: exact repeats versus corrections."""
     return cleaning.duplicate_transactions(card_txns(spark, folder))

@@ -47,6 +47,7 @@ CASES = {
     "route_predictions": (transactions.route_predictions, transactions.ROUTE_PREDICTIONS_SQL),
     "dedupe_redeliveries": (messages.dedupe_redeliveries, messages.DEDUPE_REDELIVERIES_SQL),
     "fraud_rate_by_amount_band": (transactions.fraud_rate_by_amount_band, transactions.FRAUD_RATE_BY_AMOUNT_BAND_SQL),
+    "card_hourly_bursts": (transactions.card_hourly_bursts, transactions.CARD_HOURLY_BURSTS_SQL),
     "delivery_lag_profile": (messages.delivery_lag_profile, messages.DELIVERY_LAG_PROFILE_SQL),
 }
 
