@@ -115,3 +115,11 @@ def test_alert_outbox_restart_adds_no_row_twice(spark, small_tables):
     rows = outbox_stream.outbox(spark, folder)
     alert_ids = bus.where(F.col("envelope.subscription").endswith("alerts-push")).select("envelope.message.message_id").distinct()
     assert rows.count() == alert_ids.count() == rows.select("message_id").distinct().count()
+
+
+def test_online_chain_covers_stored_and_appended_documents(spark, small_tables):
+    status = streams.online_fraud_chain(spark, small_tables)
+    stored = read_table(spark, small_tables, "txn_history").count()
+    accepted = intake.accepted(intake.validate_intake(read_table(spark, small_tables, "intake_requests"))).count()
+    assert status.count() == stored + accepted
+    assert status.select("doc_id").distinct().count() == stored + accepted
