@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.session import checkpoint_root
+
 # A key is hot when it holds at least this share of all rows; at most 1 / share keys can be hot.
 HOT_KEY_SHARE = 0.001
 # Rows of a hot key that one task takes after the split.
@@ -35,7 +37,13 @@ def lookup_counts(
     on the shuffled side, so no single task receives a hot key's rows. All other
     keys join by an ordinary shuffle join (or broadcast, when adaptive execution
     finds the counts small at run time).
+
+    The counts (one row per key, far fewer rows than the data) are written once
+    to the shared checkpoint folder, so the total, the hot keys and the rest are
+    all read from that table instead of aggregating the data again for each.
     """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum(count).alias("_total"))
     with_total = counts.crossJoin(F.broadcast(total))
     is_hot = F.col(count) >= F.col("_total") * F.lit(hot_share)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import checkpoint_root
+
 
 def _range_tagged(df: DataFrame, keys: list[Column]) -> DataFrame:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -24,6 +26,7 @@ def _range_tagged(df: DataFrame, keys: list[Column]) -> DataFrame:
     # Row ids hold for one evaluation of the range partitioning only; saving the
     # tagged rows to the shared checkpoint folder fixes them for every later use,
     # also when an executor is lost and its tasks rerun.
+    checkpoint_root(df.sparkSession)
     return tagged.checkpoint(eager=True)
 
 
