@@ -5,7 +5,7 @@ amount statistics (one row) and the per-merchant row counts, and the `with_*`
 operators attach features from them. Batch training, batch scoring and streams
 all use the same operators, so their features agree.
 
-Whole-table statistics are a one-row aggregate joined back by broadcast, never
+Whole-table statistics are a one-row aggregate read back as scalar values, never
 an unpartitioned window, which would move every row into a single task.
 """
 
@@ -49,14 +49,15 @@ def merchant_counts(df: DataFrame) -> DataFrame:
 
 
 def with_amount_stats(df: DataFrame, stats: DataFrame, prefix: str = "_stats_") -> DataFrame:
-    """Attach `<prefix>amt_mean` and `<prefix>amt_stddev` from a one-row statistics table by broadcast.
+    """Attach `<prefix>amt_mean` and `<prefix>amt_stddev` from a one-row statistics table.
 
-    The table has exactly one row, so the broadcast is bounded whatever the data size.
+    Each value is an uncorrelated scalar subquery: Spark computes the one-row
+    table once and uses the values as constants in every task, with no join.
     """
-    one_row = stats.select(
-        F.col("amt_mean").alias(f"{prefix}amt_mean"), F.col("amt_stddev").alias(f"{prefix}amt_stddev")
-    )
-    return df.crossJoin(F.broadcast(one_row))
+    return df.withColumns({
+        f"{prefix}amt_mean": stats.select("amt_mean").scalar(),
+        f"{prefix}amt_stddev": stats.select("amt_stddev").scalar(),
+    })
 
 
 def zscore(amt: Column, mean: Column, stddev: Column) -> Column:

@@ -44,15 +44,14 @@ def lookup_counts(
     """
     checkpoint_root(counts.sparkSession)
     counts = counts.checkpoint(eager=True)
-    total = counts.agg(F.sum(count).alias("_total"))
-    with_total = counts.crossJoin(F.broadcast(total))
-    is_hot = F.col(count) >= F.col("_total") * F.lit(hot_share)
-    hot = with_total.where(is_hot).select(
+    total = counts.agg(F.sum(count)).scalar()
+    is_hot = F.col(count) >= total * F.lit(hot_share)
+    hot = counts.where(is_hot).select(
         F.col(key).alias("_hot_key"),
         F.col(count).alias("_hot_count"),
         F.ceil(F.col(count) / F.lit(rows_per_task)).cast("long").alias("_hot_buckets"),
     )
-    light = with_total.where(~is_hot).select(F.col(key).alias("_light_key"), F.col(count).alias("_light_count"))
+    light = counts.where(~is_hot).select(F.col(key).alias("_light_key"), F.col(count).alias("_light_count"))
 
     flagged = df.join(F.broadcast(hot), df[key] == F.col("_hot_key"), "left")
     salt = F.when(

@@ -113,14 +113,13 @@ class SplitFeatures:
 def evaluate(scored: DataFrame, name: str) -> DataFrame:
     """One row: model, confusion counts, accuracy, recall and exact AUC of the score."""
     counts = confusion_counts(scored)
-    auc = auc_roc(scored, LABEL, "score").select("auc")
-    row = counts.crossJoin(auc)
-    return row.select(
+    auc = auc_roc(scored, LABEL, "score").select("auc").scalar()
+    return counts.select(
         F.lit(name).alias("model"),
         "test_rows", "test_frauds", "tn", "fp", "fn", "tp",
         F.try_divide((F.col("tn") + F.col("tp")).cast("double"), F.col("test_rows").cast("double")).alias("accuracy"),
         F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double")).alias("recall"),
-        "auc",
+        auc.alias("auc"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Standard and min-max scaling of numeric columns from one-row statistics."""
+"""Standard and min-max scaling of numeric columns from one-row statistics read as scalar subqueries."""
 
 from __future__ import annotations
 
@@ -25,11 +25,10 @@ def scaling_stats(df: DataFrame, cols: list[str]) -> DataFrame:
 def scale_numeric(df: DataFrame, cols: list[str], key: str = "id") -> DataFrame:
     """`key` plus `<c>_std` = (c - mean) / sd (0 when sd is 0) and `<c>_minmax` = (c - min) / (max - min) (0.5 when flat)."""
     stats = scaling_stats(df, cols)
-    joined = df.crossJoin(F.broadcast(stats))
     out = [F.col(key)]
     for c in cols:
         v = clean_amount(F.col(c).cast("double"))
-        mean, sd, lo, hi = (F.col(f"{c}__{s}") for s in ("mean", "sd", "min", "max"))
+        mean, sd, lo, hi = (stats.select(f"{c}__{s}").scalar() for s in ("mean", "sd", "min", "max"))
         out.append(F.when(v.isNotNull(), F.when(sd == 0, F.lit(0.0)).otherwise((v - mean) / sd)).alias(f"{c}_std"))
         out.append(F.when(v.isNotNull(), F.when(hi == lo, F.lit(0.5)).otherwise((v - lo) / (hi - lo))).alias(f"{c}_minmax"))
-    return joined.select(*out)
+    return df.select(*out)

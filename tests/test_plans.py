@@ -19,10 +19,11 @@ def executed(df) -> str:
     transactions.clean_transactions, transactions.card_activity_summary, messages.parse_intake_bodies,
     messages.validate_intake, messages.apply_verdicts, messages.decode_envelopes,
 ])
-def test_no_python_and_no_unpartitioned_window(spark, small_tables, job):
+def test_no_python_no_window_no_cross_join(spark, small_tables, job):
     plan = executed(job(spark, small_tables))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "Window" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 def test_filter_reaches_the_scan(spark, small_tables):
