@@ -7,14 +7,17 @@ import posixpath
 
 from pyspark.sql import functions as F
 
-from cardwatch.operators import intake
+from cardwatch.operators import intake, models
+from cardwatch.operators.verdicts import apply_verdicts, verdicts
 from cardwatch.plans import streams
+from cardwatch.plans.transactions import card_txns
 from cardwatch.schema import BUS_MESSAGES, INTAKE_REQUESTS
 from cardwatch.session import job_folder
 from cardwatch.sources.tables import read_stream, read_table
 from cardwatch.streaming import features as feature_stream
 from cardwatch.streaming import intake as intake_stream
 from cardwatch.streaming import outbox as outbox_stream
+from cardwatch.streaming import scoring as scoring_stream
 from cardwatch.streaming.bounded import read_in_runs
 from tests.helpers import rows_of
 
@@ -123,3 +126,37 @@ def test_online_chain_covers_stored_and_appended_documents(spark, small_tables):
     accepted = intake.accepted(intake.validate_intake(read_table(spark, small_tables, "intake_requests"))).count()
     assert status.count() == stored + accepted
     assert status.select("doc_id").distinct().count() == stored + accepted
+
+
+def test_scoring_restart_loses_and_repeats_nothing(spark, small_tables):
+    folder = job_folder(spark, "test_scoring_restart")
+    landing = posixpath.join(folder, "landing")
+    model_root = posixpath.join(folder, "model")
+    models.evaluate_models(card_txns(spark, small_tables), ["logistic_regression"], save_to=model_root)
+    model_path = posixpath.join(model_root, "logistic_regression")
+    bus = read_table(spark, small_tables, "bus_messages")
+    median = bus.agg(F.percentile_approx("delivery_id", 0.5)).first()[0]
+    for part in (bus.where(F.col("delivery_id") <= median), bus.where(F.col("delivery_id") > median)):
+        _land(part, landing)
+        scoring_stream.start_scoring(spark, read_stream(spark, landing, BUS_MESSAGES), model_path, folder).awaitTermination()
+    results = scoring_stream.results(spark, folder)
+    expected = scoring_stream.carried_features(bus, dedupe=feature_stream.distinct_messages)
+    assert results.count() == expected.count()
+    assert results.select("message_id", "trans_num").distinct().count() == results.count()
+    alerts = scoring_stream.alerts(spark, folder)
+    assert alerts.where("prediction != 1").count() == 0
+    assert alerts.count() == results.where("prediction = 1").count()
+
+
+def test_verdict_restart_keeps_status_exact(spark, small_tables):
+    folder = job_folder(spark, "test_verdict_restart")
+    landing = posixpath.join(folder, "landing")
+    bus = read_table(spark, small_tables, "bus_messages")
+    history = read_table(spark, small_tables, "txn_history")
+    median = bus.agg(F.percentile_approx("delivery_id", 0.5)).first()[0]
+    for part in (bus.where(F.col("delivery_id") <= median), bus.where(F.col("delivery_id") > median)):
+        _land(part, landing)
+        outbox_stream.start_verdicts(read_stream(spark, landing, BUS_MESSAGES), folder).awaitTermination()
+    assert outbox_stream.verdict_table(spark, folder).count() == verdicts(bus).count()
+    streamed = outbox_stream.current_status(spark, history, folder)
+    assert rows_of(streamed.collect()) == rows_of(apply_verdicts(history, verdicts(bus)).collect())
