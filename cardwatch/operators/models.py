@@ -62,7 +62,7 @@ ESTIMATORS: dict[str, Callable] = {
 }
 
 
-def pipeline(estimator) -> Pipeline:
+def with_assembler(estimator) -> Pipeline:
     """Assemble the basic inputs into a vector, then the classifier."""
     return Pipeline(stages=[VectorAssembler(inputCols=BASIC_FEATURES, outputCol="features"), estimator])
 
@@ -124,7 +124,7 @@ def evaluate(scored: DataFrame, name: str) -> DataFrame:
 
 
 def fit(split: SplitFeatures, name: str) -> PipelineModel:
-    return pipeline(ESTIMATORS[name]()).fit(split.train)
+    return with_assembler(ESTIMATORS[name]()).fit(split.train)
 
 
 def evaluate_models(df: DataFrame, names: list[str], save_to: str | None = None) -> DataFrame:

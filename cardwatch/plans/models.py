@@ -149,7 +149,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
         )
         evaluator = BinaryClassificationEvaluator(labelCol=models.LABEL, metricName="areaUnderROC")
         cv = CrossValidator(
-            estimator=models.pipeline(estimator), estimatorParamMaps=grid, evaluator=evaluator,
+            estimator=models.with_assembler(estimator), estimatorParamMaps=grid, evaluator=evaluator,
             foldCol="fold", seed=42, parallelism=2,
         )
         fitted = cv.fit(keyed)
