@@ -93,3 +93,14 @@ def test_csv_reader_with_declared_and_inferred_types(spark, small_tables, tmp_pa
     assert original.exceptAll(declared).count() == 0 and declared.exceptAll(original).count() == 0
     inferred = read_transactions_csv(spark, path, schema=None)
     assert inferred.columns[0] == "id" and inferred.count() == original.count()
+
+
+def test_command_line_lists_every_job_and_writes_output(spark, small_tables, tmp_path):
+    from cardwatch.__main__ import jobs, main
+
+    names = jobs()
+    assert {"state_risk_summary", "validate_intake", "train_gbt", "intake_service"} <= set(names)
+    assert "fitted_online_features" not in names and "run_feature_service" not in names
+    out = str(tmp_path / "result")
+    main(["merchant_counts", small_tables, "--output", out])
+    assert spark.read.parquet(out).count() == card_txns(spark, small_tables).select("merchant").dropna().distinct().count()
