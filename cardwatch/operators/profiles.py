@@ -146,7 +146,10 @@ def card_hourly_bursts(df: DataFrame, ts: str = "trans_date_trans_time") -> Data
     the busiest hour per card. A card with a large share of all payments is
     reduced to one row per hour before any shuffle, unlike a window per card.
     """
-    hourly = df.where(F.col(ts).isNotNull()).groupBy("cc_num", F.date_trunc("hour", ts).alias("hour")).agg(
+    t = F.col(ts)
+    # The clock hour as written, built from its fields so no session time zone shifts it.
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    hourly = df.where(t.isNotNull()).groupBy("cc_num", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_fraud"), F.lit(0)).cast("bigint").alias("frauds")
     )
     # Busiest first, then earliest: the smallest (-n, hour) wins; no time-zone conversion is involved.

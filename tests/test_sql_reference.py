@@ -61,3 +61,18 @@ def test_job_matches_reference_sql(spark, request, folder_fixture, name):
     result = duck(folder).execute(sql)
     assert df.columns == [c[0] for c in result.description]
     assert rows_of(df.collect()) == rows_of(result.fetchall())
+
+
+@pytest.mark.parametrize("name", [
+    "time_parts", "late_night_flag", "day_part", "hourly_fraud_profile", "day_part_fraud_profile",
+    "card_hourly_bursts", "card_activity_summary", "delivery_lag_profile", "feature_matrix_full",
+])
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_tables, name):
+    job, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = job(spark, small_tables).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows_of(rows) == rows_of(duck(small_tables).execute(sql).fetchall())
