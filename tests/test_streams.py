@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import intake, models
@@ -160,3 +161,9 @@ def test_verdict_restart_keeps_status_exact(spark, small_tables):
     assert outbox_stream.verdict_table(spark, folder).count() == verdicts(bus).count()
     streamed = outbox_stream.current_status(spark, history, folder)
     assert rows_of(streamed.collect()) == rows_of(apply_verdicts(history, verdicts(bus)).collect())
+
+
+def test_scoring_service_fails_before_output_without_model(spark, small_tables):
+    missing = job_folder(spark, "no_model_here")
+    with pytest.raises(Exception):
+        streams.scoring_service(spark, small_tables, model_path=missing)
