@@ -45,8 +45,16 @@ def decode_envelopes(bus: DataFrame) -> DataFrame:
 
 
 def on_channel(bus: DataFrame, *channels: str) -> DataFrame:
-    """Deliveries whose subscription name is one of `channels`."""
-    return bus.where(subscription_name(F.col("envelope.subscription")).isin(*channels))
+    """Deliveries whose subscription name (the part after the last '/') is one of `channels`.
+
+    Written as suffix and equality tests, which reach the Parquet scan as pushed
+    filters, instead of a function of the column, which would not.
+    """
+    sub = F.col("envelope.subscription")
+    match = F.lit(False)
+    for name in channels:
+        match = match | sub.endswith("/" + name) | (sub == name)
+    return bus.where(match)
 
 
 def message_records(decoded: DataFrame, text: str = "text") -> DataFrame:

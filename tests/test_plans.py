@@ -39,3 +39,8 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
 def test_json_parsed_once_per_body(spark, small_tables):
     plan = executed(messages.validate_intake(spark, small_tables))
     assert plan.count("parseJson") == 1
+
+
+def test_channel_filter_reaches_the_scan(spark, small_tables):
+    plan = executed(messages.apply_verdicts(spark, small_tables))
+    assert "StringEndsWith(envelope.subscription,/scored-push)" in plan
