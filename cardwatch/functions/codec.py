@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard base64: alphabet characters, then at most two '=' of end padding.
-BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+# Patterns end in \z (the absolute end): $ would also accept a trailing newline.
+BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"

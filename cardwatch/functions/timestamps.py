@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A timestamp text: date, space or T, time, optional fraction, optional zone suffix.
-TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?$"
-ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-US_DATE_TEXT = r"^(\d{2})/(\d{2})/(\d{4})$"
+# Patterns end in \z (the absolute end): $ would also accept a trailing newline.
+TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?\z"
+ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+US_DATE_TEXT = r"^(\d{2})/(\d{2})/(\d{4})\z"
 
 
 def parse_timestamp_text(text: Column) -> Column:

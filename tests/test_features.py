@@ -113,6 +113,7 @@ def test_state_summary_counts_rows_and_distinct_cards(spark):
         ("2026-02-31 10:00:00", None),
         ("2026-02-28 24:00:00", None),
         (" 2026-03-02 10:11:12", None),
+        ("2026-03-02 10:11:12\n", None),
         ("2026-03-02", None),
         ("", None),
         (None, None),
@@ -124,9 +125,9 @@ def test_timestamp_text(spark, text, expected):
 
 
 def test_date_text_both_forms(spark):
-    df = spark.createDataFrame([("1990-01-31",), ("01/31/1990",), ("1990-02-30",), ("junk",), (None,)], "d string")
+    df = spark.createDataFrame([("1990-01-31",), ("01/31/1990",), ("1990-02-30",), ("junk",), (None,), ("1990-01-31\n",)], "d string")
     got = [r[0] for r in df.select(parse_date_text(F.col("d"))).collect()]
-    assert got == [dt.date(1990, 1, 31), dt.date(1990, 1, 31), None, None, None]
+    assert got == [dt.date(1990, 1, 31), dt.date(1990, 1, 31), None, None, None, None]
 
 
 def test_hot_key_lookup_equals_plain_join(spark):

@@ -38,7 +38,7 @@ def python_status(data):
 # Payloads made up for the test, several deliberately corrupted.
 CASES = [
     None, "", b64('{"a": 1}'), b64("é ünïcode ✓"), "eyJhIjoxfQ", "ey JhIjoxfQ==", "!!!!",
-    "YQ==YQ==", "/w==", b64('{"a":1}') + "\n", "YWJj", "YQ=", "YWI=",
+    "YQ==YQ==", "/w==", b64('{"a":1}') + "\n", "YWJj", "YQ=", "YWI=", "000\n", "YWI=\n",
 ]
 
 
@@ -68,9 +68,9 @@ def test_object_and_one_element_array_give_the_same_record(spark):
 
 
 def test_integers_stay_exact_and_non_whole_is_null(spark):
-    df = spark.createDataFrame([('{"n": 4000000000000000001}',), ('{"n": "4000000000000000001"}',), ('{"n": 7000001467.0}',), ('{"n": 1.5}',), ('{"n": true}',), ("{}",)], "text string")
+    df = spark.createDataFrame([('{"n": 4000000000000000001}',), ('{"n": "4000000000000000001"}',), ('{"n": 7000001467.0}',), ('{"n": 1.5}',), ('{"n": true}',), ("{}",), ('{"n": "12\\n"}',)], "text string")
     out = df.select(json_integer(F.try_parse_json("text"), "$.n")).collect()
-    assert [r[0] for r in out] == [4000000000000000001, 4000000000000000001, 7000001467, None, None, None]
+    assert [r[0] for r in out] == [4000000000000000001, 4000000000000000001, 7000001467, None, None, None, None]
 
 
 def test_result_message_round_trip_is_exact(spark):
