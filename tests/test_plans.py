@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cardwatch.plans import messages, transactions
+from cardwatch.sources.tables import spread_for_cpu
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -44,3 +45,11 @@ def test_json_parsed_once_per_body(spark, small_tables):
 def test_channel_filter_reaches_the_scan(spark, small_tables):
     plan = executed(messages.apply_verdicts(spark, small_tables))
     assert "StringEndsWith(envelope.subscription,/scored-push)" in plan
+
+
+def test_spreading_only_touches_narrow_batches(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread_for_cpu(wide) is wide
+    narrow = spark.range(1000).coalesce(1)
+    assert spread_for_cpu(narrow).rdd.getNumPartitions() == cores
