@@ -16,9 +16,10 @@ from cardwatch.session import checkpoint_root
 
 
 def _range_tagged(df: DataFrame, keys: list[Column]) -> DataFrame:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No fixed partition count: adaptive execution sizes the ranges by data volume
+    # and only ever merges neighbouring ranges, so the global order is kept.
     tagged = (
-        df.repartitionByRange(parts, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())

@@ -45,7 +45,17 @@ def test_unseen_value_fails_in_error_mode(spark):
         encoding.apply_dictionary(probe, dictionary, ["x"], unseen="error").collect()
 
 
-def test_positions_match_brute_force_across_many_groups(spark):
+@pytest.fixture(params=["coalesced", "many_partitions"])
+def partitioning(spark, request):
+    """Run a test with adaptive coalescing on (few ranges) and off (many ranges)."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true" if request.param == "coalesced" else "false")
+    yield request.param
+    spark.conf.set(key, before)
+
+
+def test_positions_match_brute_force_across_many_groups(spark, partitioning):
     rng = random.Random(7)
     rows = [(f"g{rng.randrange(3)}", rng.randrange(50), f"v{i}") for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, n int, v string")
@@ -57,7 +67,7 @@ def test_positions_match_brute_force_across_many_groups(spark):
     assert got == expected
 
 
-def test_running_totals_match_prefix_sums(spark):
+def test_running_totals_match_prefix_sums(spark, partitioning):
     rng = random.Random(11)
     rows = [(float(i), rng.randrange(5)) for i in range(1500)]
     df = spark.createDataFrame(rows, "s double, neg long")
@@ -76,7 +86,7 @@ def _brute_auc(pairs):
     return wins / (len(pos) * len(neg))
 
 
-def test_auc_matches_pair_count_with_ties(spark):
+def test_auc_matches_pair_count_with_ties(spark, partitioning):
     rng = random.Random(3)
     pairs = [(float(rng.randrange(40)), int(rng.random() < 0.3)) for _ in range(600)]
     df = spark.createDataFrame(pairs + [(float("nan"), 1), (None, 0)], "score double, is_fraud int")
