@@ -86,7 +86,7 @@ class SplitFeatures:
     """A hash split of usable rows, with features fitted on the training side only.
 
     Features of both sides are computed in one pass and cached once, spread over
-    at least the cluster's parallelism so that every core takes part in the
+    the cluster's cores (one partition each) so that every core takes part in the
     iterative model fits that read them. Rows are placed by a hash of `id` and
     sorted inside each partition: tree ensembles sample rows per partition, so a
     fixed layout makes a fit reproducible for a given partition count.
@@ -95,8 +95,8 @@ class SplitFeatures:
     def __init__(self, df: DataFrame):
         usable = usable_rows(df).withColumn("_test", is_test_row(F.col("trans_num")))
         self.fitted = fit_features(usable.where(~F.col("_test")))
-        spark = df.sparkSession
-        parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # One partition per core: every iteration of a fit runs one task per partition.
+        parts = df.sparkSession.sparkContext.defaultParallelism
         matrix = (
             basic_feature_matrix(usable, self.fitted, keep=("_test", "trans_num"))
             .repartition(parts, "id")
