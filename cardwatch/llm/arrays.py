@@ -84,17 +84,23 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return range_hashes(data, starts, ends)
 
 
-def packed(shard: np.ndarray, columns: dict[str, np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
-    """One row per shard that occurs, each column's values for it packed as bytes, in their order."""
-    order = np.argsort(shard, kind="stable")
-    shard = shard[order]
-    cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]) if len(shard) else np.zeros(0, np.int64)
-    arrays = [pa.array(shard[cuts].astype(np.int32))]
-    for name in schema.names[1:]:
-        values = np.ascontiguousarray(columns[name][order])
-        ends = (np.append(cuts, len(values)) * values.dtype.itemsize).astype(np.int32)
-        arrays.append(pa.BinaryArray.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(values)]))
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+def packed(parts: list[tuple[np.ndarray, dict[str, np.ndarray]]]) -> pa.RecordBatch:
+    """One row per shard, with each column's values for that shard packed as bytes in their order.
+
+    A part is the shard of each of its values, ascending order not needed, and columns of
+    such values. Parts may differ in length; a shard that a part lacks gets no bytes from it.
+    """
+    shards = np.unique(np.concatenate([shard for shard, _ in parts]))
+    arrays, names = [pa.array(shards.astype(np.int32))], ["shard"]
+    for shard, columns in parts:
+        order = np.argsort(shard, kind="stable")
+        cuts = np.append(np.searchsorted(shard[order], shards), len(shard))
+        for name, values in columns.items():
+            values = np.ascontiguousarray(values[order])
+            ends = pa.py_buffer((cuts * values.dtype.itemsize).astype(np.int32))
+            arrays.append(pa.BinaryArray.from_buffers(pa.binary(), len(shards), [None, ends, pa.py_buffer(values)]))
+            names.append(name)
+    return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def unpacked(table: pa.Table, name: str, dtype: type) -> np.ndarray:

@@ -100,36 +100,22 @@ class PairMerges:
 
 
 def counter(merges: PairMerges) -> Callable[[list[str]], list[int]]:
-    """A function that counts the tokens of texts and remembers the words that it has seen.
-
-    Words never reach over a space that follows a printed character, so most texts
-    are cut at their spaces and only pieces not seen before are matched against `WORDS`.
-    """
+    """A function that counts the tokens of texts and remembers the words that it has seen."""
     words = regex.compile(WORDS)
     special = regex.compile("|".join(map(regex.escape, merges.special))) if merges.special else None
-    long_gap = regex.compile(r"\s (?:\s|$)")
-    of_word: dict[str, int] = {}
-    of_piece: dict[str, int] = {}  # with the space before it
+    known: dict[str, int] = {}
 
     def count(texts: list[str]) -> list[int]:
-        if len(of_piece) > REMEMBERED_WORDS:
-            of_piece.clear()
-            of_word.clear()
-        totals, loose, pieces = [], [], []
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        totals, found = [], []
         for text in texts:
             parts = special.split(text) if special else [text]
             totals.append(len(parts) - 1)
-            cut = [[part] if long_gap.search(part) else part.split(" ") for part in parts]
-            loose.append([w for part in cut for w in words.findall(part[0])])
-            pieces.append(cut[0][1:] if len(cut) == 1 else [x for part in cut for x in part[1:]])
-        new = {x: words.findall(" " + x) for x in set().union(*pieces) - of_piece.keys()}
-        if missing := list(set().union(*loose, *new.values()) - of_word.keys()):
-            of_word.update(zip(missing, merges.counts(missing).tolist(), strict=True))
-        of_piece.update((x, sum(map(of_word.__getitem__, found))) for x, found in new.items())
-        return [
-            n + sum(map(of_word.__getitem__, a)) + sum(map(of_piece.__getitem__, b))
-            for n, a, b in zip(totals, loose, pieces, strict=True)
-        ]
+            found.append([w for part in parts for w in words.findall(part)])
+        if new := list(set().union(*found) - known.keys()):
+            known.update(zip(new, merges.counts(new).tolist(), strict=True))
+        return [n + sum(map(known.__getitem__, x)) for n, x in zip(totals, found, strict=True)]
 
     return count
 
@@ -145,8 +131,8 @@ def count_tokens(docs: DataFrame, merges: PairMerges, limit: int = TOKEN_LIMIT)
         count = counter(merges)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            # a thousand texts at a time, so that the lists of words stay small
-            tokens = [n for i in range(0, len(texts), 1000) for n in count(texts[i : i + 1000])]
+            # a few hundred texts at a time, so that the lists of words stay small
+            tokens = [n for i in range(0, len(texts), 500) for n in count(texts[i : i + 500])]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(t.encode()) for t in texts], pa.int64()),
                  pa.array(tokens, pa.int64()), pa.array([n > limit for n in tokens], pa.bool_())],
