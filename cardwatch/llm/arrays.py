@@ -68,10 +68,10 @@ def text_slices(column: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[
         row = upto
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every word; a word is a run of bytes other than space and tab to carriage return."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word; a word is a run of bytes other than `gaps`, by default space and tab to carriage return."""
     gap = np.ones(len(data) + 2, bool)
-    np.take(SPACE, data, out=gap[1:-1])
+    np.take(gaps, data, out=gap[1:-1])
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts = np.flatnonzero(~gap[1:-1] & (gap[:-2] | first[:-1]))

@@ -62,10 +62,14 @@ class PairMerges:
     def counts(self, words: list[str]) -> np.ndarray:
         """Symbols left of each (non-empty) word after all merges."""
         raw = [w.encode() for w in words]
-        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        return self.merged(np.frombuffer(b"".join(raw), np.uint8), np.fromiter(map(len, raw), np.int64, len(raw)))[1]
+
+    def merged(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols left of all words after all merges, and how many each has; `data` holds non-empty words of `lengths` bytes."""
         left_over = lengths.copy()
-        word = np.repeat(np.arange(len(raw)), lengths)
-        symbols = self.of_byte[np.frombuffer(b"".join(raw), np.uint8)]
+        word = np.repeat(np.arange(len(lengths)), lengths)
+        symbols = self.of_byte[data]
+        done = [(word[:0], symbols[:0])]
         ranks = np.full(len(symbols), NO_RANK, np.int32)  # of each symbol with the next
         inner = np.flatnonzero(word[:-1] == word[1:])
         ranks[inner] = self.rank(symbols[inner], symbols[inner + 1])
@@ -75,6 +79,7 @@ class PairMerges:
             left_over[word[first]] = sizes
             lowest = np.minimum.reduceat(ranks, first)
             going = np.repeat(lowest != NO_RANK, sizes)
+            done.append((word[~going], symbols[~going]))
             lowest = np.repeat(lowest, sizes)[going]
             symbols, word, ranks = symbols[going], word[going], ranks[going]
             if not len(symbols):
@@ -96,7 +101,8 @@ class PairMerges:
                 ranks[i[same]] = self.rank(symbols[i[same]], symbols[i[same] + 1])
                 ranks[i[~same]] = NO_RANK
             ranks[-1] = NO_RANK
-        return left_over
+        word, symbols = map(np.concatenate, zip(*done, strict=True))
+        return symbols[np.argsort(word, kind="stable")], left_over
 
 
 def counter(merges: PairMerges) -> Callable[[list[str]], list[int]]:
