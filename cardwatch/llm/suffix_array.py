@@ -23,33 +23,51 @@ def lyndon_groups(text: np.ndarray) -> tuple[list[int], list[int], np.ndarray]:
     lower, higher = list(range(-1, len(members) - 1)), list(range(1, len(members) + 1))
     left, right = list(range(-1, len(text) - 1)), list(range(1, len(text) + 1))  # positions not processed yet
     parent, descending = [-1] * len(text), []
+    n = len(text)
+
+    def rise(moved: set[int], old: int) -> None:
+        """Give members of `old` a group of their own just above it, unless they are all of it."""
+        rest = members[old]
+        if len(moved) == len(rest):
+            return
+        rest -= moved
+        new, above = len(members), higher[old]
+        members.append(moved)
+        for i in moved:
+            group[i] = new
+        lower.append(old)
+        higher.append(above)
+        lower[above] = higher[old] = new
+
     current = len(members) - 1
     while current >= 0:
         descending.append(current)
+        own = members[current]
+        if len(own) == 1:  # most groups
+            (i,) = own
+            parent[i] = up = left[i]
+            after = right[i]
+            if after < n:
+                left[after] = up
+            if up >= 0:
+                right[up] = after
+                rise({up}, group[up])
+            current = lower[current]
+            continue
         children: dict[int, int] = {}
-        for i in sorted(members[current]):
+        for i in sorted(own):
             parent[i] = up = left[i]
-            if right[i] < len(text):
-                left[right[i]] = up
+            after = right[i]
+            if after < n:
+                left[after] = up
             if up >= 0:
-                right[up] = right[i]
+                right[up] = after
                 children[up] = children.get(up, 0) + 1
-        rising: dict[tuple[int, int], list[int]] = {}
+        rising: dict[tuple[int, int], set[int]] = {}
         for i, count in children.items():
-            rising.setdefault((-count, group[i]), []).append(i)
-        for _, old in sorted(rising):
-            moved = rising[_, old]
-            if len(moved) == len(members[old]):
-                continue  # nothing is left to rise above
-            members[old].difference_update(moved)
-            new = len(members)
-            members.append(set(moved))
-            for i in moved:
-                group[i] = new
-            lower.append(old)
-            higher.append(higher[old])
-            lower[higher[old]] = new
-            higher[old] = new
+            rising.setdefault((-count, group[i]), set()).add(i)
+        for count, old in sorted(rising):
+            rise(rising[count, old], old)
         current = lower[current]
     rank = np.empty(len(members), np.int64)
     rank[descending] = np.arange(len(members))[::-1]
