@@ -24,7 +24,7 @@ HASH_BITS = 20
 # Lengths in bytes of the word beginnings that are terms of their own; 0 is the whole word.
 BEGINNINGS = (0, 4, 5)
 # The model is fitted on at most so many labelled rows, taken in the order of a hash of doc_id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 # Terms that tell the labels apart best; the others are left out of the model.
 MODEL_TERMS = 1_000
 LEAST_DOCUMENTS = 4
@@ -113,8 +113,10 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     both kinds the model knows only how frequent the label is.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "text").limit(TRAINING_ROWS)
+    # ids alone are sorted; the sample is small enough to be sent to the texts
+    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,11 +126,12 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
                 pairs = np.unique((rows << HASH_BITS) + terms)
                 cuts = np.searchsorted(pairs, np.arange(last - first + 1) << HASH_BITS)
                 lists += [(pairs[a:b] & ((1 << HASH_BITS) - 1)).astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(lists, pa.binary())], names=["toxic", "terms"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["toxic"], pa.array(lists, pa.binary())], names=["doc_id", "toxic", "terms"])
 
-    fitted = sample.select("text", "toxic").mapInArrow(terms_of, "toxic int, terms binary").toPandas()
+    fitted = sample.select("doc_id", "text", "toxic").mapInArrow(terms_of, "doc_id long, toxic int, terms binary").toPandas()
+    fitted = fitted.sort_values(["doc_id", "terms"])  # tasks end in any order
     lists = [np.frombuffer(x, np.int32) for x in fitted["terms"]]
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
     return fit(rows, np.concatenate([*lists, np.zeros(0, np.int32)]), fitted["toxic"].to_numpy(np.float64))
 
 
