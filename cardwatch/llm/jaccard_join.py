@@ -139,7 +139,10 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
                 keep.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The similar ones among `pairs`; only their texts are made into sets again."""
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        tokens = stored(docs.join(ids, "doc_id").mapInArrow(sets, "doc_id long, tokens binary, firsts binary"), "jaccard_join/sets")
         one = tokens.withColumnsRenamed({"doc_id": "a"})
         other = tokens.withColumnsRenamed({"doc_id": "b", "tokens": "other_tokens", "firsts": "other_firsts"})
         return pairs.join(one, "a").join(other, "b").mapInArrow(similar, "a long, b long")
@@ -154,9 +157,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     shared = stored(found.join(heads, "token"), "jaccard_join/shared")
     stars = shared.where("doc_id <> head.doc_id and " + can_match("n", "place", "head.n", "head.place"))
     stars = stored(stars.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "jaccard_join/stars")
-    near = shared.select("doc_id").distinct()
-    tokens = stored(docs.join(near, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(sets, "doc_id long, tokens binary, firsts binary"), "jaccard_join/sets")
-    links = stored(verified(stars, tokens), "jaccard_join/links")
+    links = stored(verified(stars), "jaccard_join/links")
 
     known = components(links)
     placed = shared.select("token", "doc_id", "place", "n").join(known.toDF("doc_id", "part"), "doc_id", "left")
@@ -168,7 +169,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti").join(stars.toDF("b", "a"), ["a", "b"], "left_anti")
     )
-    links = links.unionByName(verified(rest, tokens))
+    links = links.unionByName(verified(stored(rest, "jaccard_join/rest")))
     return with_components(docs, components(links), size)
 
 
