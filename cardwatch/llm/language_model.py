@@ -4,7 +4,8 @@ The model predicts subwords of the lower-cased words. The most frequent subwords
 output of their own; the others share one and are told apart by how often they
 occur. Those frequencies, like the baseline's word counts, come from all training
 texts; the attention weights add what the context tells, and are fitted on a
-sample of texts.
+sample of texts. A word's probability is the mean of the attention model's and, for
+frequent words, its share in the training texts.
 """
 
 from __future__ import annotations
@@ -64,15 +65,19 @@ def windows(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class AttentionModel:
-    """`head` gives a subword's output; `rest` its log-probability among those that share the last output."""
+    """`head` gives a subword's output; `rest` its log-probability among those that share the last output.
+
+    `begins` is the part of each output's mass that begins a word or ends the text.
+    """
 
     head: np.ndarray
     rest: np.ndarray
     prior: np.ndarray
+    begins: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, seed: int = 5) -> AttentionModel:
+    def untrained(cls, counts: np.ndarray, begins: np.ndarray, seed: int = 5) -> AttentionModel:
         order = np.argsort(-counts, kind="stable")
         head = np.full(len(counts), OUTPUTS, np.int64)
         head[order[:OUTPUTS]] = np.arange(OUTPUTS)
@@ -82,7 +87,7 @@ class AttentionModel:
         rng = np.random.default_rng(seed)
         shapes = {"token": (OUTPUTS + 2, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH)}
         weights = {k: rng.normal(0, 0.3, v).astype(np.float32) for k, v in shapes.items()}
-        return cls(head, rest, np.log(mass / mass.sum()).astype(np.float32), weights | {"out": np.zeros((WIDTH, OUTPUTS + 1), np.float32)})
+        return cls(head, rest, np.log(mass / mass.sum()).astype(np.float32), (np.bincount(head, smooth * begins, OUTPUTS + 1) / mass).astype(np.float32), weights | {"out": np.zeros((WIDTH, OUTPUTS + 1), np.float32)})
 
     def inputs(self, output: np.ndarray, end: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens before those that the windows score, with the mask of what each may see, and the scored places."""
@@ -106,9 +111,10 @@ class AttentionModel:
         logits -= np.log(np.exp(logits).sum(-1, keepdims=True))
         return x, query, key, value, attention, state, logits
 
-    def scores(self, ids: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each token given those before it in its text."""
+    def scores(self, ids: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log-probabilities, given the tokens before, of each token and of any that begins a word or ends the text."""
         output, result = self.head[ids], self.rest[ids].astype(np.float64)
+        begins = np.zeros(len(ids))
         end, begin = windows(row)
         last = np.searchsorted(row, row[begin], "right")
         for i in range(0, len(end), 512):
@@ -116,7 +122,16 @@ class AttentionModel:
             logits = self.forward(token, mask)[-1]
             real = place < last[i : i + 512, None]
             result[place[real]] += logits[real, output[place[real]]]
-        return result
+            begins[place[real]] = np.log(np.exp(logits) @ self.begins)[real]
+        return result, begins
+
+    def word_scores(self, ids: np.ndarray, row: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each word, whose tokens start at `first`, and of the ends of texts as words."""
+        token, begins = self.scores(ids, row)
+        words = np.add.reduceat(token, first) - begins[first]
+        inner = np.flatnonzero(row[first[:-1]] == row[first[1:]])
+        words[inner] += begins[first[inner + 1]]  # the word goes no further
+        return words
 
     def fit(self, ids: np.ndarray, row: np.ndarray, seed: int = 5) -> None:
         """Adam on the cross-entropy of random windows."""
@@ -220,7 +235,7 @@ def text_scores(docs: DataFrame, training: Column, merges: PairMerges) -> DataFr
     total = counts.where("shard >= 0").agg(F.sum("n_words"), F.sum("n_uses")).first()
     distinct, tokens = (total[0] or 0) + (n_texts > 0), (total[1] or 0) + n_texts
     pieces = counts.where("shard = -1").first()
-    model = AttentionModel.untrained(np.frombuffer(pieces["uses"], np.int64) if pieces else np.zeros(merges.size + 1, np.int64))
+    model = AttentionModel.untrained(np.frombuffer(pieces["uses"], np.int64) if pieces else np.zeros(merges.size + 1, np.int64), np.append(merges.spaced, True))
     sample = learnt.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TEXTS).select("text").toArrow()
     fitted = [subwords(merges, LOWER[data], offsets)[:2] for _, _, data, offsets in text_slices(sample["text"].combine_chunks(), 1 << 40)]
     for ids, row in fitted:
@@ -243,10 +258,15 @@ def text_scores(docs: DataFrame, training: Column, merges: PairMerges) -> DataFr
                 ids, row, hashes = subwords(merges, data, offsets)
                 _, _, rows = word_bounds(data, offsets)
                 common, uses = split(hashes)
+                begins = np.flatnonzero(np.append(merges.spaced, True)[ids])
+                is_end = ids[begins] == merges.size
+                share = np.full(len(begins), n_texts / max(1, tokens))
+                share[~is_end] = np.where(common, uses, 0) / max(1, tokens)
+                words = np.log10((share + np.exp(shared.value[0].word_scores(ids, row, begins))) / 2)
                 columns.append((
                     np.bincount(rows, minlength=n) + 1, np.bincount(rows[common], minlength=n) + (n_texts > 0),
                     np.bincount(rows, np.log10(np.where(common, uses, 0) + 1.0), n) + np.log10(n_texts + 1.0),
-                    np.bincount(row, shared.value[0].scores(ids, row), n) / np.log(10),
+                    np.bincount(row[begins], words, n),
                 ))
             arrays = [pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)] if columns else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], *arrays], names=["doc_id", "key", "n_tokens", "n_common", "common_score", "score"])

@@ -40,7 +40,10 @@ class PairMerges:
         self.special = special
         self.size = max(ids.values()) + 1
         self.of_byte = np.zeros(256, np.int64)
-        for symbol, byte in byte_symbols().items():
+        symbols = byte_symbols()
+        self.spaced = np.zeros(self.size, bool)  # pieces that begin with a space
+        self.spaced[[i for piece, i in ids.items() if symbols.get(piece[0]) == 32]] = True
+        for symbol, byte in symbols.items():
             self.of_byte[byte] = ids[symbol]
         pairs = np.array([ids[a] * self.size + ids[b] for a, b in merges], np.int64)
         order = np.argsort(pairs)
