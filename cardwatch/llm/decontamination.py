@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.arrays import LOWER, range_hashes, text_slices, word_bounds, word_hashes
+from cardwatch.llm.arrays import range_hashes, text_slices, word_bounds, word_hashes
 from cardwatch.llm.suffix_dedup import gathered
 from cardwatch.llm.tables import documents
 from cardwatch.sources.tables import read_table
@@ -34,9 +34,8 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def plain_words(column: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, word hashes and rows of slices of texts, without case and punctuation."""
+    """First row, word hashes and rows of slices of texts, without punctuation."""
     for first, _, data, offsets in text_slices(column, max_bytes):
-        data = LOWER[data]
         starts, ends, rows = word_bounds(data, offsets, PUNCTUATION)
         yield first, word_hashes(data, starts, ends), rows
 
@@ -134,11 +133,11 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     the copy lies. Items of fewer than `SEED_WORDS` words and null or empty texts match
     nothing. Repeated rows give repeated results. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     n_blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
     result = None
     for block in range(n_blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).select(F.col("item_id").cast("long").alias("item_id"), "text").toArrow()
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).toArrow()
         found = leaks_of_block(docs, TestItems(own["item_id"].to_pylist(), own["text"].combine_chunks()))
         result = found if result is None else result.unionByName(found)
     return result

@@ -30,6 +30,7 @@ MODEL_TERMS = 1_000
 LEAST_DOCUMENTS = 4
 FACTORS = 4
 EPOCHS = 30
+BATCH = 100
 
 
 def document_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +92,7 @@ def fit(rows: np.ndarray, terms: np.ndarray, label: np.ndarray, seed: int = 7) -
     mean, square = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     step = 0
     for _ in range(EPOCHS if len(best) else 0):
-        for chosen in np.array_split(rng.permutation(len(label)), max(1, len(label) // 500)):
+        for chosen in np.array_split(rng.permutation(len(label)), max(1, len(label) // BATCH)):
             part, step = x[chosen], step + 1
             bias, w, v = params
             inner = part @ v.astype(np.float32)
