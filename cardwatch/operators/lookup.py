@@ -20,8 +20,7 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     back to a shuffle join (with adaptive skew handling) instead of overloading
     every executor's memory.
     """
-    rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
 def lookup_counts(

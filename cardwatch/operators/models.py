@@ -8,6 +8,7 @@ so scoring recomputes exactly the features the model was trained on.
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 from collections.abc import Callable
 
@@ -82,21 +83,23 @@ def usable_rows(df: DataFrame) -> DataFrame:
     return df.where(clean_amount(F.col("amt")).isNotNull())
 
 
+LEAST_TRAINING_PARTITIONS = 8
+ROWS_PER_TRAINING_PARTITION = 500_000
+
+
 class SplitFeatures:
     """A hash split of usable rows, with features fitted on the training side only.
 
-    Features of both sides are computed in one pass and cached once, spread over
-    the cluster's cores (one partition each) so that every core takes part in the
-    iterative model fits that read them. Rows are placed by a hash of `id` and
-    sorted inside each partition: tree ensembles sample rows per partition, so a
-    fixed layout makes a fit reproducible for a given partition count.
+    Features of both sides are computed in one pass and cached once. Tree ensembles
+    sample rows per partition, so the layout depends on the data alone: the number of
+    partitions follows from the number of rows, rows are placed by a hash of `id` and
+    sorted inside each partition. The same data gives the same model on any cluster.
     """
 
     def __init__(self, df: DataFrame):
         usable = usable_rows(df).withColumn("_test", is_test_row(F.col("trans_num")))
         self.fitted = fit_features(usable.where(~F.col("_test")))
-        # One partition per core: every iteration of a fit runs one task per partition.
-        parts = df.sparkSession.sparkContext.defaultParallelism
+        parts = max(LEAST_TRAINING_PARTITIONS, math.ceil(usable.count() / ROWS_PER_TRAINING_PARTITION))
         matrix = (
             basic_feature_matrix(usable, self.fitted, keep=("_test", "trans_num"))
             .repartition(parts, "id")

@@ -147,7 +147,7 @@ def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
             .addGrid(estimator.maxDepth, [3, 5])
             .build()
         )
-        evaluator = BinaryClassificationEvaluator(labelCol=models.LABEL, metricName="areaUnderROC")
+        evaluator = BinaryClassificationEvaluator(labelCol=models.LABEL, metricName="areaUnderROC", numBins=0)
         cv = CrossValidator(
             estimator=models.with_assembler(estimator), estimatorParamMaps=grid, evaluator=evaluator,
             foldCol="fold", seed=42, parallelism=2,
@@ -159,9 +159,9 @@ def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
         ]
     finally:
         split.release()
-    best = max(r[2] for r in rows)
+    best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))  # of equal ones the smallest model
     schema = T.StructType([
         T.StructField("num_trees", T.IntegerType()), T.StructField("max_depth", T.IntegerType()),
         T.StructField("mean_auc", T.DoubleType()), T.StructField("best", T.BooleanType()),
     ])
-    return spark.createDataFrame([(*r, r[2] == best) for r in rows], schema)
+    return spark.createDataFrame([(*r, r == best) for r in rows], schema)

@@ -77,7 +77,11 @@ def encode_messages(df: DataFrame, cols: list[str], as_array: bool = False) -> D
     for c in cols:
         dtype = df.schema[c].dataType
         col = F.col(c)
-        if isinstance(dtype, (TimestampNTZType, TimestampType)):
+        if isinstance(dtype, TimestampNTZType):
+            # date_format would read the wall clock in the session's zone, where some hours don't exist
+            text = col.cast("string")
+            col = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+        elif isinstance(dtype, TimestampType):
             col = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")
         elif dtype.typeName() in ("double", "float"):
             col = clean_amount(col)
