@@ -7,8 +7,8 @@ near the places where they would begin. What is found so is verified by the edit
 distance, computed in a band of that width.
 
 Lines much alike would make every pair of them a candidate. So each is first compared
-with one line per segment only; pairs are looked at in full where that leaves
-lines with a common segment apart.
+with one line per segment only. Where that leaves lines with a common segment apart,
+those whose characters are nearly the same, in any order, are compared too.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from cardwatch.llm.tables import documents, stored
 EDITS = 2
 # Shorter lines are repeated only by equal ones: two edits may change their meaning.
 LEAST_CHARS = 20
+# Characters are counted by code modulo this: an edit changes two counts by one at most.
+CLASSES = 16
 
 
 def segment_keys(line: Column, length: Column, edits: int) -> Column:
@@ -42,6 +44,12 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def character_counts(texts: DataFrame) -> DataFrame:
+    """Per `id`: how many characters of its `line` fall in each of `CLASSES` classes, as columns n0, n1, ..."""
+    code = F.explode(F.transform(F.split("line", ""), lambda c: F.ascii(c) % CLASSES)).alias("class")
+    return texts.select("id", code).groupBy("id").agg(*[F.count_if(F.col("class") == i).cast("int").alias(f"n{i}") for i in range(CLASSES)])
+
+
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Links (a, b) between ids of `lines` (id, line) that join all lines within `edits` edits, directly or over others."""
     length = F.char_length("line")
@@ -60,7 +68,10 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     placed = shared.join(components(links).toDF("id", "part"), "id", "left").select("key", "own", "id", F.coalesce("part", "id").alias("part"))
     apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
     placed = stored(placed.join(apart, "key"), "line_dedup/apart")
-    rest = placed.where("own").alias("x").join(placed.alias("y"), F.expr("x.key = y.key and x.part <> y.part"))
+    counts = character_counts(texts.join(placed.select("id").distinct(), "id"))
+    placed = stored(placed.join(counts, "id"), "line_dedup/counted")
+    moved = " + ".join(f"abs(x.n{i} - y.n{i})" for i in range(CLASSES))
+    rest = placed.where("own").alias("x").join(placed.alias("y"), F.expr(f"x.key = y.key and x.part <> y.part and {moved} <= {2 * edits}"))
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     return links.unionByName(verified(rest.join(stars, ["a", "b"], "left_anti")))
 
