@@ -54,6 +54,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Links (a, b) between ids of `lines` (id, line) that join all lines within `edits` edits, directly or over others."""
     length = F.char_length("line")
     entries = lines.where(length >= LEAST_CHARS).select("id", F.inline(segment_keys(F.col("line"), length, edits)))
+    entries = stored(entries, "line_dedup/entries")
     heads = entries.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("id"))).alias("head"), F.min("id").alias("low"), F.max("id").alias("high"))
     shared = stored(entries.join(heads.where("head is not null and low < high").select("key", "head"), "key").distinct(), "line_dedup/shared")
     texts = lines.join(shared.select("id").distinct(), "id").groupBy("id").agg(F.first("line").alias("line"))
@@ -92,11 +93,12 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     classes = components(similar_lines(lines.select("id", "line"), edits)).toDF("id", "class")
     firsts = firsts.join(classes, "id", "left").groupBy(F.coalesce("class", "id")).agg(F.min("first").alias("first"))
     kept = firsts.groupBy("first.row").agg(F.collect_list("first.place").alias("places"))
-    split = F.split("text", "\n")
-    places = F.sort_array(F.coalesce("places", F.array().cast("array<int>")))
-    return docs.join(kept.hint("shuffle_hash"), "row", "left").select(
-        "doc_id", F.size(split).cast("long").alias("n_lines"), (F.size(split) - F.size(places)).cast("long").alias("n_removed"),
-        F.array_join(F.transform(places, lambda i: F.get(split, i)), "\n").alias("kept_text"),
+    places = F.sort_array(F.coalesce("places", F.array().cast("array<int>"))).alias("places")
+    # split in a step of its own, or each kept line would split the text again
+    parts = docs.join(kept.hint("shuffle_hash"), "row", "left").select("doc_id", F.split("text", "\n").alias("parts"), places)
+    return parts.select(
+        "doc_id", F.size("parts").cast("long").alias("n_lines"), (F.size("parts") - F.size("places")).cast("long").alias("n_removed"),
+        F.array_join(F.transform("places", lambda i: F.get("parts", i)), "\n").alias("kept_text"),
     )
 
 
