@@ -4,8 +4,8 @@ The model predicts subwords of the lower-cased words. The most frequent subwords
 output of their own; the others share one and are told apart by how often they
 occur. Those frequencies, like the baseline's word counts, come from all training
 texts; the attention weights add what the context tells, and are fitted on a
-sample of texts. A word's probability is the mean of the attention model's and, for
-frequent words, its share in the training texts.
+sample of texts. A word's probability is a weighted mean of the attention model's, its
+share in the training texts and its share in its own text so far.
 """
 
 from __future__ import annotations
@@ -28,9 +28,15 @@ STRIDE = 16  # tokens scored in each window
 WINDOW = 32  # tokens that it sees
 WIDTH = 16
 OUTPUTS = 256
+# Occurrences in the window that weigh as much as the attention layer.
+COPY_DOUBT = 2.0
+# Tokens of a window before the one that each place follows.
+EARLIER = np.arange(WINDOW) < np.arange(WINDOW - STRIDE, WINDOW)[:, None]
 SAMPLE_TEXTS = 2_000
 STEPS = 400
 BATCH = 64
+# Weights of the three parts of a word's probability.
+ATTENTION, SHARE, REPEATED = 0.4, 0.45, 0.15
 # Words frequent enough to be sent to every task with their counts.
 FREQUENT_WORDS = 1 << 16
 BYTES_PER_SHARD = 25_000_000
@@ -63,17 +69,24 @@ def windows(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begin + number * STRIDE, begin
 
 
+def times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """`x @ weights` as one product of two matrices, which is faster than one for each window."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
+
+
 @dataclass
 class AttentionModel:
     """`head` gives a subword's output; `rest` its log-probability among those that share the last output.
 
-    `begins` is the part of each output's mass that begins a word or ends the text.
+    `starts` tells which subwords begin a word or end the text, `begins` which part of each output's mass.
+    What followed the same subword earlier in the window is likely to follow again.
     """
 
     head: np.ndarray
     rest: np.ndarray
     prior: np.ndarray
     begins: np.ndarray
+    starts: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
@@ -87,7 +100,7 @@ class AttentionModel:
         rng = np.random.default_rng(seed)
         shapes = {"token": (OUTPUTS + 2, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH)}
         weights = {k: rng.normal(0, 0.3, v).astype(np.float32) for k, v in shapes.items()}
-        return cls(head, rest, np.log(mass / mass.sum()).astype(np.float32), (np.bincount(head, smooth * begins, OUTPUTS + 1) / mass).astype(np.float32), weights | {"out": np.zeros((WIDTH, OUTPUTS + 1), np.float32)})
+        return cls(head, rest, np.log(mass / mass.sum()).astype(np.float32), (np.bincount(head, smooth * begins, OUTPUTS + 1) / mass).astype(np.float32), begins, weights | {"out": np.zeros((WIDTH, OUTPUTS + 1), np.float32)})
 
     def inputs(self, output: np.ndarray, end: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens before those that the windows score, with the mask of what each may see, and the scored places."""
@@ -98,18 +111,27 @@ class AttentionModel:
         return token, seen[:, None, :] & causal, at[:, -STRIDE:] + 1
 
     def forward(self, token: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What the layers give; the last is each output's chance, up to a factor for each place."""
         w = self.weights
         x = w["token"][token] + w["place"]
         last = x[:, -STRIDE:]
-        query, key, value = last @ w["query"], x @ w["key"], x @ w["value"]
+        query, key, value = times(last, w["query"]), times(x, w["key"]), times(x, w["value"])
         attention = np.where(mask, query @ key.transpose(0, 2, 1) / np.float32(WIDTH**0.5), np.float32(-1e9))
         attention = np.exp(attention - attention.max(-1, keepdims=True))
         attention /= attention.sum(-1, keepdims=True)
         state = last + attention @ value
-        logits = state @ w["out"] + self.prior
-        logits -= logits.max(-1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(-1, keepdims=True))
-        return x, query, key, value, attention, state, logits
+        chance = times(state, w["out"])
+        chance += self.prior
+        np.minimum(chance, 80, out=chance)  # so that no exponential overflows
+        return x, query, key, value, attention, state, np.exp(chance, out=chance)
+
+    def copied(self, ids: np.ndarray, place: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often the token before each place came earlier in its window; how often then its own token or one that begins a word followed."""
+        at = place[:, -1:] + np.arange(-WINDOW, 0)
+        before, after = np.take(ids, at, mode="wrap"), np.take(ids, at + 1, mode="wrap")
+        same = (before[:, None, :] == before[:, -STRIDE:, None]) & mask & EARLIER
+        hits = same & (after[:, None, :] == after[:, -STRIDE:, None])
+        return same.sum(-1), hits.sum(-1), (same & self.starts[after][:, None, :]).sum(-1)
 
     def scores(self, ids: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural log-probabilities, given the tokens before, of each token and of any that begins a word or ends the text."""
@@ -117,12 +139,17 @@ class AttentionModel:
         begins = np.zeros(len(ids))
         end, begin = windows(row)
         last = np.searchsorted(row, row[begin], "right")
+        sums = np.stack([np.ones_like(self.begins), self.begins], 1)
         for i in range(0, len(end), 512):
             token, mask, place = self.inputs(output, end[i : i + 512], begin[i : i + 512])
-            logits = self.forward(token, mask)[-1]
+            chance = self.forward(token, mask)[-1]
+            total, start = np.moveaxis(times(chance, sums), -1, 0)
             real = place < last[i : i + 512, None]
-            result[place[real]] += logits[real, output[place[real]]]
-            begins[place[real]] = np.log(np.exp(logits) @ self.begins)[real]
+            at = place[real]
+            seen, hits, starts = (n[real] for n in self.copied(ids, place, mask))
+            own = chance[real, output[at]] / total[real] * np.exp(result[at])
+            result[at] = np.log((hits + COPY_DOUBT * own) / (seen + COPY_DOUBT))
+            begins[at] = np.log((starts + COPY_DOUBT * start[real] / total[real]) / (seen + COPY_DOUBT))
         return result, begins
 
     def word_scores(self, ids: np.ndarray, row: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -154,8 +181,8 @@ class AttentionModel:
 
     def slopes(self, token: np.ndarray, mask: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        x, query, key, value, attention, state, logits = self.forward(token, mask)
-        error = np.exp(logits)
+        x, query, key, value, attention, state, error = self.forward(token, mask)
+        error /= error.sum(-1, keepdims=True)
         np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], -1) - 1, -1)
         error /= target.size
         d_state = error @ w["out"].T
@@ -218,6 +245,33 @@ def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return word[order], best["uses"].to_numpy(np.int64)[order]
 
 
+SCORED = (
+    "doc_id long, key long, n_tokens long, n_common long, common_score double, own_score double, "
+    "shard int, words binary, chances binary, keys binary, sizes binary"
+)
+SCORED_TYPES = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}[kind]) for name, kind in map(str.split, SCORED.split(", "))])
+
+
+def filled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """`batch` with all columns of `SCORED`, null where it lacks them."""
+    columns = [batch[f.name] if f.name in batch.schema.names else pa.nulls(len(batch), f.type) for f in SCORED_TYPES]
+    return pa.RecordBatch.from_arrays(columns, schema=SCORED_TYPES)
+
+
+def logs(values: np.ndarray) -> np.ndarray:
+    """Natural logarithms, minus infinity for zero."""
+    return np.log(values, out=np.full(len(values), -np.inf), where=values > 0)
+
+
+def repetition(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each word its share among the words before it in its row."""
+    order = np.lexsort((words, rows))
+    new = np.flatnonzero(np.r_[len(rows) > 0, (words[order][1:] != words[order][:-1]) | (rows[order][1:] != rows[order][:-1])])
+    earlier = np.zeros(len(rows))
+    earlier[order] = np.arange(len(rows)) - np.repeat(new, np.diff(np.append(new, len(rows))))
+    return earlier / np.maximum(1, np.arange(len(rows)) - np.searchsorted(rows, rows))
+
+
 def text_scores(docs: DataFrame, training: Column, merges: PairMerges) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -250,43 +304,37 @@ def text_scores(docs: DataFrame, training: Column, merges: PairMerges) -> DataFr
         return known[at] == hashes, uses[at]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What the text itself and the frequent words give."""
+        """A row for each text, of its ends and frequent words; the others packed by the shard of their count."""
         for batch in batches:
-            columns = []
+            keys, columns, rare = batch["key"].to_numpy(), [], []
             for first, last, data, offsets in text_slices(batch["text"], 1_000_000):
                 data, n = LOWER[data], last - first
                 ids, row, hashes = subwords(merges, data, offsets)
-                _, _, rows = word_bounds(data, offsets)
-                common, uses = split(hashes)
                 begins = np.flatnonzero(np.append(merges.spaced, True)[ids])
-                is_end = ids[begins] == merges.size
-                share = np.full(len(begins), n_texts / max(1, tokens))
-                share[~is_end] = np.where(common, uses, 0) / max(1, tokens)
-                words = np.log10((share + np.exp(shared.value[0].word_scores(ids, row, begins))) / 2)
+                words = ids[begins] != merges.size
+                rows = row[begins]
+                common, uses = np.ones(len(begins), bool), np.full(len(begins), n_texts)
+                common[words], uses[words] = split(hashes)
+                repeated = np.zeros(len(begins))
+                repeated[words] = repetition(rows[words], hashes)
+                chance = np.logaddexp(np.log(ATTENTION) + shared.value[0].word_scores(ids, row, begins), logs(REPEATED * repeated))
+                found = common & (uses > 0)
+                whole = np.logaddexp(chance, logs(SHARE * uses / max(1, tokens))) / np.log(10)
                 columns.append((
-                    np.bincount(rows, minlength=n) + 1, np.bincount(rows[common], minlength=n) + (n_texts > 0),
-                    np.bincount(rows, np.log10(np.where(common, uses, 0) + 1.0), n) + np.log10(n_texts + 1.0),
-                    np.bincount(row[begins], words, n),
+                    np.bincount(rows, minlength=n), np.bincount(rows[found], minlength=n),
+                    np.bincount(rows[common], np.log10(uses[common] + 1.0), n), np.bincount(rows[common], whole[common], n),
                 ))
-            arrays = [pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)] if columns else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], *arrays], names=["doc_id", "key", "n_tokens", "n_common", "common_score", "score"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The other words of each text, packed by the shard of their count."""
-        for batch in batches:
-            keys, found = batch["key"].to_numpy(), []
-            for first, _, data, offsets in text_slices(batch["text"]):
-                data = LOWER[data]
-                starts, ends, rows = word_bounds(data, offsets)
-                hashes = word_hashes(data, starts, ends)
-                keep = ~split(hashes)[0]
-                found.append((keys[first + rows[keep]], hashes[keep]))
-            key, word = map(np.concatenate, zip(*found, strict=True))
+                rare.append((keys[first + rows[~common]], hashes[~common[words]], chance[~common]))
+            if not columns:
+                continue
+            arrays = [pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)]
+            yield filled(pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], *arrays], names=["doc_id", "key", "n_tokens", "n_common", "common_score", "own_score"]))
+            key, word, chance = map(np.concatenate, zip(*rare, strict=True))
             shard = (word % np.uint64(n_shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
-            key, word, shard = key[order], word[order], shard[order]
+            key, word, chance, shard = key[order], word[order], chance[order], shard[order]
             new = np.flatnonzero(np.r_[len(key) > 0, (key[1:] != key[:-1]) | (shard[1:] != shard[:-1])])
-            yield packed([(shard, {"words": word}), (shard[new], {"keys": key[new], "sizes": np.diff(np.append(new, len(key))).astype(np.int32)})])
+            yield filled(packed([(shard, {"words": word, "chances": chance}), (shard[new], {"keys": key[new], "sizes": np.diff(np.append(new, len(key))).astype(np.int32)})]))
 
     def look_up(table: pa.Table, texts: pa.Table) -> pa.Table:
         """For each text the sum over its words of this shard."""
@@ -296,19 +344,28 @@ def text_scores(docs: DataFrame, training: Column, merges: PairMerges) -> DataFr
         found = np.where(known[at] == word, uses[at], 0)
         key, group = np.unique(unpacked(texts, "keys", np.int64), return_inverse=True)
         group = np.repeat(group, unpacked(texts, "sizes", np.int32))
-        return pa.table({"key": key, "n_rare": np.bincount(group[found > 0], minlength=len(key)), "rare_score": np.bincount(group, np.log10(found + 1.0), len(key))})
-
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+        whole = np.logaddexp(unpacked(texts, "chances", np.float64), logs(SHARE * found / max(1, tokens))) / np.log(10)
+        return pa.table({
+            "key": key, "n_rare": np.bincount(group[found > 0], minlength=len(key)),
+            # of no words, numpy's sums would be integers
+            "rare_score": np.bincount(group, np.log10(found + 1.0), len(key)).astype(float),
+            "rest_score": np.bincount(group, whole, len(key)).astype(float),
+        })
+
+    keyed = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("key"))
+    # stored, so that the keys of a text's row and of its words stay the same
+    scored = stored(keyed.mapInArrow(score, SCORED), "language_model/scored")
     sums = (
         counts.where("shard >= 0").select("shard", "word", "uses").groupBy("shard")
-        .cogroup(keyed.select("key", "text").mapInArrow(rare, "shard int, words binary, keys binary, sizes binary").groupBy("shard"))
-        .applyInArrow(look_up, "key long, n_rare long, rare_score double")
-        .groupBy("key").agg(F.sum("n_rare").alias("n_rare"), F.sum("rare_score").alias("rare_score"))
+        .cogroup(scored.where("shard is not null").select("shard", "words", "chances", "keys", "sizes").groupBy("shard"))
+        .applyInArrow(look_up, "key long, n_rare long, rare_score double, rest_score double")
+        .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n_rare", "rare_score", "rest_score")])
     )
-    own = keyed.mapInArrow(score, "doc_id long, key long, n_tokens long, n_common long, common_score double, score double")
+    own = scored.where("shard is null").select("doc_id", "key", "n_tokens", "n_common", "common_score", "own_score")
     return own.join(sums, "key", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * np.log10(tokens + distinct + 1.0)).alias("base_score"), "score",
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * np.log10(tokens + distinct + 1.0)).alias("base_score"),
+        (F.col("own_score") + F.coalesce("rest_score", F.lit(0.0))).alias("score"),
     )
 
 

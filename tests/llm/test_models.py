@@ -105,3 +105,18 @@ def test_text_scores(spark, merges):
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(tokens), sum(count[t] > 0 for t in tokens), total)
         assert found[i]["base_score"] == pytest.approx(base) and found[i]["score"] < 0
     assert text_scores(frame(spark, []), F.lit(True), merges).count() == 0
+
+
+def test_model_beats_word_counts_on_held_out_texts(spark, merges):
+    rng = random.Random(8)
+    known = words(rng, 300)
+    rows = []
+    for i in range(700):
+        topic = rng.sample(known, 12)  # a text keeps to few words
+        rows.append((i, " ".join(rng.choices(topic, k=80))))
+    scores = text_scores(frame(spark, rows + rows[:20]), F.col("doc_id") % 7 != 2, merges).collect()
+    held_out = [r for r in scores if r["doc_id"] % 7 == 2]
+    assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out) + 0.2 * sum(r["n_tokens"] for r in held_out)
+    by_doc = {}
+    for r in scores:  # repeated rows get the same score
+        assert by_doc.setdefault(r["doc_id"], r["score"]) == pytest.approx(r["score"], rel=1e-4)
