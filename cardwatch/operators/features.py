@@ -102,7 +102,8 @@ def with_uncommon_merchant(
     merchants (a single merchant may hold a large share of all payments) from
     the rest, so no task receives all rows of one merchant.
     """
-    joined = lookup_counts(df, counts.select("merchant", "merchant_count"), "merchant", "merchant_count")
+    row_key = next((c for c in ("id", "trans_num") if c in df.columns), None)
+    joined = lookup_counts(df, counts.select("merchant", "merchant_count"), "merchant", "merchant_count", row_key=row_key)
     count = F.coalesce(F.col("merchant_count"), F.lit(0))
     flagged = joined.withColumn(
         "uncommon_merchant",

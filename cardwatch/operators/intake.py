@@ -124,9 +124,21 @@ def stored_history_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def append_history(history: DataFrame, validated: DataFrame) -> DataFrame:
-    """History after appending accepted requests: every stored row and every accepted request."""
-    return stored_history_rows(history).unionByName(history_rows(validated))
+def append_history(history: DataFrame, validated: DataFrame, path: str) -> DataFrame:
+    """Append accepted requests to the folder `path`; return the stored history and all that `path` now holds.
+
+    Only new files are written: neither the stored history nor earlier files of `path` are rewritten.
+    """
+    rows = history_rows(validated)
+    rows.write.mode("append").parquet(path)
+    return stored_history_rows(history).unionByName(rows.sparkSession.read.schema(rows.schema).parquet(path))
+
+
+def write_split(validated: DataFrame, accepted_path: str, rejected_path: str) -> None:
+    """Append accepted requests, as posted, and (request_id, reason) of rejected ones to their folders."""
+    posted = [c for c in validated.columns if c not in ("_doc", "reason")]
+    accepted(validated).select(*posted).write.mode("append").parquet(accepted_path)
+    rejections(validated).write.mode("append").parquet(rejected_path)
 
 
 def latest_record(records: DataFrame, order: str = "request_id") -> DataFrame:

@@ -26,6 +26,7 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
 def lookup_counts(
     df: DataFrame, counts: DataFrame, key: str, count: str,
     hot_share: float = HOT_KEY_SHARE, rows_per_task: int = ROWS_PER_TASK,
+    row_key: str | None = None,
 ) -> DataFrame:
     """Left-join `df` to `counts` (one row per `key`, `count` = that key's rows in the data).
 
@@ -40,6 +41,9 @@ def lookup_counts(
     The counts (one row per key, far fewer rows than the data) are written once
     to the shared checkpoint folder, so the total, the hot keys and the rest are
     all read from that table instead of aggregating the data again for each.
+
+    The salt comes from `row_key`, a column that tells rows apart; without it, from all
+    columns, which then all have to be read.
     """
     checkpoint_root(counts.sparkSession)
     counts = counts.checkpoint(eager=True)
@@ -55,7 +59,7 @@ def lookup_counts(
     flagged = df.join(F.broadcast(hot), df[key] == F.col("_hot_key"), "left")
     salt = F.when(
         F.col("_hot_count").isNotNull(),
-        F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_hot_buckets")) + F.lit(1),
+        F.pmod(F.xxhash64(*([row_key] if row_key else df.columns)), F.col("_hot_buckets")) + F.lit(1),
     ).otherwise(F.lit(0))
     salted = flagged.withColumn("_salt", salt)
     light_salted = light.withColumn("_light_salt", F.lit(0).cast("long"))

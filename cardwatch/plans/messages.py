@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.timestamps import day_part, parse_date_text, parse_timestamp_text
 from cardwatch.operators import intake, verdicts
+from cardwatch.session import job_folder
 from cardwatch.sources.messages import decode_envelopes as decode
 from cardwatch.sources.tables import read_table
 
@@ -47,8 +50,12 @@ def parse_intake_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected intake requests with their reason."""
-    return intake.rejections(intake.validate_intake(read_table(spark, folder, "intake_requests")))
+    """Rejected intake requests with their reason, from the rejection table; accepted ones are written for intake."""
+    output = job_folder(spark, "validate_intake")
+    rejected = posixpath.join(output, "rejected")
+    validated = intake.validate_intake(read_table(spark, folder, "intake_requests"))
+    intake.write_split(validated, posixpath.join(output, "accepted"), rejected)
+    return spark.read.schema(intake.rejections(validated).schema).parquet(rejected)
 
 
 def latest_transaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,11 +66,11 @@ def latest_transaction(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def append_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored history plus every accepted intake request."""
+def append_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Stored history plus every accepted intake request, which are appended to `path` (a new folder by default)."""
     history = read_table(spark, folder, "txn_history")
     validated = intake.validate_intake(read_table(spark, folder, "intake_requests"))
-    return intake.append_history(history, validated)
+    return intake.append_history(history, validated, path or job_folder(spark, "history"))
 
 
 def parse_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,9 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.parquet(path).inputFiles()
+def _is_single_file(spark: SparkSession, path: str, schema: StructType) -> bool:
+    # with a schema given, a folder may still be empty
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     leaf = path.rstrip("/").rsplit("/", 1)[-1]
     return len(files) == 1 and files[0].rstrip("/").endswith("/" + leaf)
 
@@ -40,7 +41,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, **options: s
     reader = spark.readStream.schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    if _is_single_file(spark, path):
+    if _is_single_file(spark, path, schema):
         parent, leaf = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", leaf).parquet(parent)
     return reader.parquet(path)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from cardwatch.functions.codec import decode_status, decode_text, json_integer, json_records
 from cardwatch.operators import intake, verdicts
 from cardwatch.operators.routing import NO_DATA_TEXT, format_alerts, route_predictions
+from cardwatch.plans import messages
 from cardwatch.schema import BUS_MESSAGES, INTAKE_REQUESTS
 from cardwatch.sources.messages import decode_envelopes, encode_messages, message_records
+from cardwatch.sources.tables import read_stream, read_table
 
 
 def b64(text: str) -> str:
@@ -171,3 +173,30 @@ def test_decode_keeps_redeliveries_and_subscription_name(spark):
     out = decode_envelopes(bus).orderBy("delivery_id").collect()
     assert [(r["subscription"], r["status"]) for r in out] == [("txn-raw-push", "ok"), ("txn-raw-push", "ok"), ("alerts-push", "bad_base64")]
     assert message_records(decode_envelopes(bus).where("status = 'ok'")).count() == 2
+
+
+def _files(folder) -> dict[str, bytes]:
+    return {str(f.relative_to(folder)): f.read_bytes() for f in folder.rglob("part-*")}
+
+
+def test_history_is_only_appended_to(spark, small_tables, tmp_path):
+    path = tmp_path / "history"
+    first = messages.append_history(spark, small_tables, str(path)).count()
+    before = _files(path)
+    second = messages.append_history(spark, small_tables, str(path)).count()
+    after = _files(path)
+    stored = read_table(spark, small_tables, "txn_history").count()
+    assert before and before.items() < after.items()
+    assert second - stored == 2 * (first - stored) > 0
+
+
+def test_both_outcomes_of_intake_are_written(spark, tmp_path):
+    validated = intake.validate_intake(_requests(spark, ['{"trans_date_trans_time": "2026-03-02 10:00:00"}', "junk", None]))
+    intake.write_split(validated, str(tmp_path / "accepted"), str(tmp_path / "rejected"))
+    accepted, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "rejected"))
+    assert [r["body"] for r in accepted.collect()] == ['{"trans_date_trans_time": "2026-03-02 10:00:00"}']
+    assert [r["reason"] for r in rejected.collect()] == ["invalid_json"] * 2
+
+
+def test_stream_starts_on_an_empty_folder(spark, tmp_path):
+    assert read_stream(spark, str(tmp_path), BUS_MESSAGES).isStreaming
