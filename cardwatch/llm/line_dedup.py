@@ -54,7 +54,6 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Links (a, b) between ids of `lines` (id, line) that join all lines within `edits` edits, directly or over others."""
     length = F.char_length("line")
     entries = lines.where(length >= LEAST_CHARS).select("id", F.inline(segment_keys(F.col("line"), length, edits)))
-    entries = stored(entries, "line_dedup/entries")
     heads = entries.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("id"))).alias("head"), F.min("id").alias("low"), F.max("id").alias("high"))
     shared = stored(entries.join(heads.where("head is not null and low < high").select("key", "head"), "key").distinct(), "line_dedup/shared")
     texts = lines.join(shared.select("id").distinct(), "id").groupBy("id").agg(F.first("line").alias("line"))
