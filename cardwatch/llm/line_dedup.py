@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components
 from cardwatch.llm.tables import documents, stored
+from cardwatch.operators.lookup import broadcast_if_small
 
 EDITS = 2
 # Shorter lines are repeated only by equal ones: two edits may change their meaning.
 LEAST_CHARS = 20
 # Characters are counted by code modulo this: an edit changes two counts by one at most.
 CLASSES = 16
+BROADCAST_IDS = 1_000_000
 
 
 def segment_keys(line: Column, length: Column, edits: int) -> Column:
@@ -57,7 +59,8 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     entries = stored(entries, "line_dedup/entries")
     heads = entries.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("id"))).alias("head"), F.min("id").alias("low"), F.max("id").alias("high"))
     shared = stored(entries.join(heads.where("head is not null and low < high").select("key", "head"), "key").distinct(), "line_dedup/shared")
-    texts = lines.join(shared.select("id").distinct(), "id").groupBy("id").agg(F.first("line").alias("line"))
+    # few enough ids are sent to the lines, whose texts then need no shuffle
+    texts = lines.join(broadcast_if_small(shared.select("id").distinct(), BROADCAST_IDS), "id").groupBy("id").agg(F.first("line").alias("line"))
     texts = stored(texts, "line_dedup/texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
