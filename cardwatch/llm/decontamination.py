@@ -1,8 +1,9 @@
 """Finding copies of test items in training documents, edited and paraphrased ones too.
 
-Short word groups of the items, the rarest ones of each, are the seeds. Where a document has several seeds
-of an item in the right distance, the passage and the item are aligned by the algorithm
-of Smith and Waterman, which allows for changed, added and missing words.
+The rarest words of each item are its seeds, so many that every copy with a sufficient score
+has several of them. Where a document has those in about the right distance, the passage and
+the item are aligned by the algorithm of Smith and Waterman, which allows for changed, added
+and missing words.
 """
 
 from __future__ import annotations
@@ -14,18 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.arrays import range_hashes, text_slices, word_bounds, word_hashes
+from cardwatch.llm.arrays import text_slices, word_bounds, word_hashes
 from cardwatch.llm.suffix_dedup import gathered
 from cardwatch.llm.tables import documents
 from cardwatch.sources.tables import read_table
 
-SEED_WORDS = 3
-# Of the seeds of an item the rarest part is used, never an absolute count: an item leaked often has no rare ones.
-SEED_SHARE = 0.75
-LEAST_SEEDS = 2
+# Items of fewer words match nothing.
+SHORTEST_ITEM = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Alignment score from which a passage is a copy, as a share of the item's score with itself.
 LEAST_SCORE = 0.5
+# A copy shares at least so many words with its item, or all of a shorter one.
+LEAST_WORDS = 4
 # Items compared at a time; their seeds are sent to every task.
 ITEMS_PER_BLOCK = 20_000
 
@@ -40,32 +41,28 @@ def plain_words(column: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[
         yield first, word_hashes(data, starts, ends), rows
 
 
-def seeds_of(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds and the places where they begin."""
-    at = np.arange(max(0, len(words) - SEED_WORDS + 1))
-    at = at[rows[at] == rows[at + SEED_WORDS - 1]]
-    return range_hashes(words, at, at + SEED_WORDS), at
-
-
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment score of each passage with its item, and where in the passage it ends.
 
     Rows are word hashes, filled up with 0 (passages) and 1 (items). All pairs advance together, one word of the items at a time.
     """
     width = passages.shape[1]
-    steps = -GAP * np.arange(width + 1)
-    above = np.zeros((len(passages), width + 1), np.int32)
-    best, end = np.zeros(len(passages), np.int32), np.zeros(len(passages), np.int64)
+    kind = np.int16 if MATCH * items.shape[1] + width < 30_000 else np.int32
+    words = np.ascontiguousarray(passages.T)  # pairs side by side, as numpy is fast along them
+    steps = (-GAP * np.arange(width + 1)).astype(kind)[:, None]
+    above, row, best = (np.zeros((width + 1, len(passages)), kind) for _ in range(3))
     for word in items.T:
-        row = np.zeros_like(above)
-        row[:, 1:] = np.maximum(above[:, :-1] + np.where(passages == word[:, None], MATCH, MISMATCH), above[:, 1:] + GAP)
+        row[0] = 0
+        np.add(above[:-1], np.where(words == word, kind(MATCH), kind(MISMATCH)), out=row[1:])
+        above += kind(GAP)
+        np.maximum(row, above, out=row)
         np.maximum(row, 0, out=row)
-        above = (np.maximum.accumulate(row + steps, axis=1) - steps).astype(np.int32)  # gaps along the passage
-        last = above.argmax(axis=1)
-        score = above[np.arange(len(above)), last]
-        end = np.where(score > best, last, end)
-        best = np.maximum(best, score)
-    return best, end
+        row += steps
+        np.maximum.accumulate(row, axis=0, out=above)  # gaps along the passage
+        above -= steps
+        np.maximum(best, above, out=best)
+    end = best.argmax(axis=0)
+    return best[end, np.arange(len(passages))].astype(np.int64), end
 
 
 class TestItems:
@@ -77,48 +74,68 @@ class TestItems:
         self.words, rows = parts[0]
         self.size = np.bincount(rows, minlength=len(self.ids))
         self.first = np.cumsum(self.size) - self.size
-        seed, at = seeds_of(self.words, rows)
-        order = np.argsort(seed, kind="stable")
-        self.seed, self.item, self.place = seed[order], rows[at][order], (at - self.first[rows[at]])[order]
+        self.least_score = MATCH * np.maximum(LEAST_SCORE * self.size, np.minimum(self.size, LEAST_WORDS))
+        # only shared words add to a score, so a copy has this many of them
+        self.least_words = np.ceil(self.least_score / MATCH).astype(np.int64)
+        self.least_seeds = np.minimum(self.least_words, 2 + self.size // 8)
+        at = np.flatnonzero(self.size[rows] >= SHORTEST_ITEM)
+        self.set_seeds(at[np.argsort(self.words[at], kind="stable")], rows)
+
+    def set_seeds(self, at: np.ndarray, rows: np.ndarray) -> None:
+        """Take the words at `at`, ascending by hash, as seeds."""
+        self.item, self.place = rows[at], at - self.first[rows[at]]
+        seed, self.low, self.count = np.unique(self.words[at], return_index=True, return_counts=True)
+        # the last one ends the table and stands for no seed
+        self.seed, self.low, self.count = np.append(seed, np.uint64(2**64 - 1)), np.append(self.low, 0), np.append(self.count, 0)
 
     def keep_rarest(self, uses: dict[int, int]) -> None:
-        """Keep the seeds of each item that documents use least."""
-        count = np.array([uses.get(int(s), 0) for s in self.seed.view(np.int64)])
+        """Keep the words of each item that documents use least.
+
+        A copy lacks at most `size - least_words` words of its item. With `least_seeds` more
+        than that as seeds, it has at least `least_seeds` of them, whichever words it lacks.
+        """
+        rows = np.repeat(np.arange(len(self.ids)), self.size)
+        at = self.first[self.item] + self.place
+        count = np.array([uses.get(int(w), 0) for w in self.words[at].view(np.int64)], np.int64)
         order = np.lexsort((count, self.item))
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        keep = rank < np.ceil(SEED_SHARE * np.bincount(self.item, minlength=len(self.ids)))[self.item]
-        self.seed, self.item, self.place = self.seed[keep], self.item[keep], self.place[keep]
+        self.set_seeds(at[rank < (self.size - self.least_words + self.least_seeds)[self.item]], rows)
 
     def matches(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """Row, item index, score share, first and last word of the passages that are copies of items."""
-        seed, at = seeds_of(words, rows)
-        low, high = np.searchsorted(self.seed, seed), np.searchsorted(self.seed, seed, "right")
-        at, use = np.repeat(at, high - low), gathered(np.arange(len(self.seed)), low, high - low)
-        row, item, begin = rows[at], self.item[use], at - self.place[use]
-        # a copy begins near the same place for all its seeds; two overlapping grids make sure that one cell has them
-        step = np.maximum(self.size[item], 8)
-        begin = begin - np.searchsorted(rows, row)
-        cells = np.concatenate([np.stack([row, item, 2 * ((begin + shift * step // 2) // step) + shift]) for shift in (0, 1)], axis=1)
-        cells, seeds = np.unique(cells, axis=1, return_counts=True)
-        row, item, cell = cells[:, seeds >= np.minimum(LEAST_SEEDS, np.maximum(1, self.size[cells[1]] - SEED_WORDS + 1))]
+        bounds = np.searchsorted(rows, np.arange(rows.max(initial=0) + 2))
+        known = np.searchsorted(self.seed[:-1], words)
+        at = np.flatnonzero(self.seed[known] == words)
+        known = known[at]
+        at, use = np.repeat(at, self.count[known]), gathered(np.arange(len(self.item)), self.low[known], self.count[known])
+        row, item = rows[at], self.item[use]
+        # Where the item would begin, in steps of its size. Within a copy this moves by one size at most, as more added
+        # words would cost too much, so that two neighbouring steps have all its seeds.
+        step = (at - bounds[row] - self.place[use]) // self.size[item] + 1
+        steps = step.max(initial=0) + 2
+        cells, seeds = np.unique((row * len(self.ids) + item) * steps + step, return_counts=True)
+        seeds[:-1] += np.where(cells[1:] == cells[:-1] + 1, seeds[1:], 0)
+        pair, step = np.divmod(cells, steps)
+        row, item = np.divmod(pair, max(1, len(self.ids)))
+        enough = seeds >= self.least_seeds[item]
+        row, item, step = row[enough], item[enough], step[enough]
+        size, text_first = self.size[item], bounds[row]
+        start = np.maximum(text_first + (step - 2) * size, text_first)
+        stop = np.minimum(text_first + (step + 2) * size, bounds[row + 1])
         found = []
-        text_first, text_end = np.searchsorted(rows, row), np.searchsorted(rows, row, "right")
-        size, step = self.size[item], np.maximum(self.size[item], 8)
-        start = np.clip(text_first + cell // 2 * step - cell % 2 * (step // 2) - step // 2, text_first, text_end)
-        stop = np.minimum(start + 2 * step + size + step // 2, text_end)
         for part in np.array_split(np.argsort(size, kind="stable"), max(1, len(size) // 500)) if len(size) else []:
             passages = np.zeros((len(part), (stop - start)[part].max()), np.uint64)
             items = np.ones((len(part), size[part].max()), np.uint64)
             for matrix, source, a, n in ((passages, words, start[part], (stop - start)[part]), (items, self.words, self.first[item[part]], size[part])):
                 matrix[np.arange(matrix.shape[1]) < n[:, None]] = gathered(source, a, n)
             score, end = align(passages, items)
-            share = score / (MATCH * size[part])
+            copies = score >= self.least_score[item[part]]
+            part, score, end = part[copies], score[copies], end[copies]
             last = start[part] + end - text_first[part]
-            found.append((row[part], item[part], share, np.maximum(0, last - size[part]), last))
+            found.append((row[part], item[part], score / (MATCH * size[part]), np.maximum(0, last - size[part]), last))
         row, item, share, first, last = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 5
         order = np.lexsort((-share, item, row))
-        order = order[share[order] >= LEAST_SCORE]
         row, item = row[order], item[order]
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1])
@@ -129,9 +146,10 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_id, score, first_word and last_word for each document and each item (item_id, text) that it holds a copy of.
 
     The score is the best alignment's as a share of the item's with itself, from
-    `LEAST_SCORE` to 1; the words are counted without punctuation and show about where
-    the copy lies. Items of fewer than `SEED_WORDS` words and null or empty texts match
-    nothing. Repeated rows give repeated results. Other columns are ignored.
+    `LEAST_SCORE` to 1, and every passage with such a score is found; those of items under
+    8 words need `LEAST_WORDS` words in common too. The words are counted without punctuation
+    and show about where the copy lies. Items of fewer than `SHORTEST_ITEM` words and null or
+    empty texts match nothing. Repeated rows give repeated results. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     n_blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
@@ -148,24 +166,23 @@ def leaks_of_block(docs: DataFrame, items: TestItems) -> DataFrame:
     every = sparkContext.broadcast(items.seed)
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unique(every.value)
+        known = every.value
         for batch in batches:
-            total = np.zeros(len(known) + 1, np.int64)
-            for _, words, rows in plain_words(batch["text"]):
-                seed, _ = seeds_of(words, rows)
-                at = np.searchsorted(known, seed)
-                hit = np.append(known, np.uint64(0))[at] == seed
-                total += np.bincount(at[hit], minlength=len(total))
+            total = np.zeros(len(known), np.int64)
+            for _, words, _ in plain_words(batch["text"]):
+                at = np.searchsorted(known[:-1], words)
+                total += np.bincount(at[known[at] == words], minlength=len(total))
             some = np.flatnonzero(total[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(known[some].view(np.int64)), pa.array(total[some])], names=["seed", "uses"])
 
     counted = docs.select("text").mapInArrow(uses, "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses"))
     items.keep_rarest({r["seed"]: r["uses"] for r in counted.collect()})
     shared = sparkContext.broadcast(items)
+    slice_bytes = 2_000_000_000 // max(500, len(items.ids))  # a word can be a seed of many items
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, words, rows in plain_words(batch["text"]):
+            for first, words, rows in plain_words(batch["text"], slice_bytes):
                 row, item, score, begin, end = shared.value.matches(words, rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(first + row)), pa.array(shared.value.ids[item]), pa.array(score.astype(float)), pa.array(begin), pa.array(end)],

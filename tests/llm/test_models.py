@@ -72,6 +72,21 @@ def test_copies_of_items_are_found_when_edited(spark):
     assert leaked_items(frame(spark, docs), table.limit(0)).count() == 0
 
 
+def test_every_copy_with_a_sufficient_score_is_found(spark):
+    rng = random.Random(9)
+    item = words(rng, 32)
+    # made-up edits: every fourth or third word changed, a word added after each, half of the item alone
+    copies = [
+        [w if i % 4 != 3 else f"changed{i}" for i, w in enumerate(item)],
+        [w if i % 3 != 2 else f"changed{i}" for i, w in enumerate(item)],
+        [x for i, w in enumerate(item) for x in (w, f"added{i}")],
+        item[:16],
+    ]
+    docs = [(i, " ".join(words(rng, 100) + copy + words(rng, 100))) for i, copy in enumerate(copies + [item[:12]])]
+    found = leaked_items(frame(spark, docs), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [r[:2] for r in rows_of(found)] == [(i, 7) for i in range(4)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(7)
     # made-up insults and groups: harmful only together, as pairs
