@@ -104,7 +104,7 @@ def parse_block(block: pa.Table) -> pa.Table:
     source[order[1:][same]] = order[:-1][same]
     # a factor goes on as long as its source does
     begins = source >= 0
-    begins[1:] &= (source[1:] != source[:-1] + 1) | (piece[1:] != piece[:-1])
+    begins[1:] &= (source[:-1] < 0) | (source[1:] != source[:-1] + 1) | (piece[1:] != piece[:-1])
     first = np.flatnonzero(begins)
     stops = np.flatnonzero(np.r_[begins | (source < 0), True])
     length = stops[np.searchsorted(stops, first, "right")] - first

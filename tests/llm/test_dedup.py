@@ -7,12 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardwatch.llm.exact_dedup import PerfectHash, exact_dedup
 from cardwatch.llm.jaccard_join import jaccard_groups
 from cardwatch.llm.line_dedup import LEAST_CHARS, remove_repeated_lines
-from cardwatch.llm.substring_dedup import WINDOW, remove_repeated_passages
+from cardwatch.llm.substring_dedup import WINDOW, parse_block, remove_repeated_passages
 from cardwatch.llm.suffix_array import suffix_array
 from cardwatch.llm.suffix_dedup import LENGTH, remove_repeated_strings
 from tests.llm.rows import documents, frame, rows_of
@@ -57,6 +58,16 @@ def test_repeated_passages(spark):
     assert rows_of(remove_repeated_passages(frame(spark, rows))) == want
 
 
+def test_first_sequence_of_a_block_recurs_within_a_piece():
+    columns = {
+        "sequences": np.array([5, 6, 9, 5, 6], np.uint64), "piece_key": np.array([1, 2]), "piece_start": np.array([0, 10], np.int32), "piece_size": np.array([2, 3], np.int32),
+        "known_key": np.zeros(0, np.int64), "known_start": np.zeros(0, np.int32), "known_size": np.zeros(0, np.int32),
+    }
+    found = parse_block(pa.table({name: [values.tobytes()] for name, values in columns.items()}))
+    factors = [(key, *divmod(factor, 1 << 32)) for key, factor in zip(*found.to_pydict().values())]
+    assert factors == [(1, 0, WINDOW + 1), (2, 11, WINDOW + 1)]
+
+
 def test_repeated_strings(spark):
     rows = documents()
     texts = [(t or "").encode() for _, t in rows]
