@@ -3,8 +3,8 @@
 The model predicts subwords of the lower-cased words. The most frequent subwords have an
 output of their own; the others share one and are told apart by how often they
 occur. Those frequencies, like the baseline's word counts, come from all training
-texts; the attention weights add what the context tells, and are fitted on a
-sample of texts. A word's probability is a weighted mean of the attention model's, its
+texts; the attention weights add what the context tells. They start from a fit on a
+few texts and are then fitted on all, in parallel. A word's probability is a weighted mean of the attention model's, its
 share in the training texts and its share in its own text so far.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,15 @@ OUTPUTS = 256
 COPY_DOUBT = 2.0
 # Tokens of a window before the one that each place follows.
 EARLIER = np.arange(WINDOW) < np.arange(WINDOW - STRIDE, WINDOW)[:, None]
+# The first fit, from which all tasks go on.
 SAMPLE_TEXTS = 2_000
 STEPS = 400
 BATCH = 64
+# Parts of the training texts after each of which the tasks' weights are averaged.
+ROUNDS = 2
+RATE = 0.01
+# Texts of fewer bytes give a task too few steps to learn from.
+LEAST_BYTES_PER_FIT = 1_000_000
 # Weights of the three parts of a word's probability.
 ATTENTION, SHARE, REPEATED = 0.4, 0.45, 0.15
 # Words frequent enough to be sent to every task with their counts.
@@ -74,6 +80,22 @@ def times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
 
 
+class Adam:
+    """Steps down the slopes of weights, which change in place."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self.steps = weights, 0
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+
+    def step(self, slopes: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for name, slope in slopes.items():
+            self.mean[name] = 0.9 * self.mean[name] + 0.1 * slope
+            self.square[name] = 0.99 * self.square[name] + 0.01 * slope**2
+            change = self.mean[name] / (1 - 0.9**self.steps) / (np.sqrt(self.square[name] / (1 - 0.99**self.steps)) + 1e-8)
+            self.weights[name] -= (rate * change).astype(np.float32)
+
+
 @dataclass
 class AttentionModel:
     """`head` gives a subword's output; `rest` its log-probability among those that share the last output.
@@ -169,22 +191,30 @@ class AttentionModel:
         if not len(end):
             return
         rng = np.random.default_rng(seed)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+        adam = Adam(self.weights)
         for step in range(1, STEPS + 1):
             chosen = rng.integers(0, len(end), BATCH)
             token, mask, place = self.inputs(output, end[chosen], begin[chosen])
-            for name, slope in self.slopes(token, mask, output[place]).items():
-                mean[name] = 0.9 * mean[name] + 0.1 * slope
-                square[name] = 0.99 * square[name] + 0.01 * slope**2
-                rate = 0.01 * (1 - step / (STEPS + 1))
-                self.weights[name] -= (rate * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            adam.step(self.slopes(token, mask, output[place], np.ones(place.shape, bool)), 0.01 * (1 - step / (STEPS + 1)))
 
-    def slopes(self, token: np.ndarray, mask: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    def fit_all(self, ids: np.ndarray, row: np.ndarray, adam: Adam, rng: np.random.Generator) -> None:
+        """Steps of `adam` over every token once, windows in random order."""
+        output = self.head[ids]
+        end, begin = windows(row)
+        last = np.searchsorted(row, row[begin], "right")
+        order = rng.permutation(len(end))
+        for i in range(0, len(order), BATCH):
+            chosen = order[i : i + BATCH]
+            token, mask, place = self.inputs(output, end[chosen], begin[chosen])
+            adam.step(self.slopes(token, mask, np.take(output, place, mode="clip"), place < last[chosen, None]), RATE)
+
+    def slopes(self, token: np.ndarray, mask: np.ndarray, target: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
+        """Slopes of the mean cross-entropy of the targets that are `real`."""
         w = self.weights
         x, query, key, value, attention, state, error = self.forward(token, mask)
         error /= error.sum(-1, keepdims=True)
         np.put_along_axis(error, target[..., None], np.take_along_axis(error, target[..., None], -1) - 1, -1)
-        error /= target.size
+        error *= (real / np.float32(real.sum()))[..., None]
         d_state = error @ w["out"].T
         d_attention = d_state @ value.transpose(0, 2, 1)
         d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) / np.float32(WIDTH**0.5)
@@ -192,7 +222,9 @@ class AttentionModel:
         d_x = d_key @ w["key"].T + d_value @ w["value"].T
         d_x[:, -STRIDE:] += d_state + d_query @ w["query"].T
         d_token = np.zeros_like(w["token"])
-        np.add.at(d_token, token, d_x)
+        order = np.argsort(token, axis=None, kind="stable")
+        used, first = np.unique(token.ravel()[order], return_index=True)
+        d_token[used] = np.add.reduceat(d_x.reshape(-1, WIDTH)[order], first)
 
         def flat(a: np.ndarray) -> np.ndarray:
             return a.reshape(-1, a.shape[-1])
@@ -203,6 +235,43 @@ class AttentionModel:
         }
 
 
+def fit_on_all(model: AttentionModel, docs: DataFrame, merges: PairMerges, n_shards: int) -> AttentionModel:
+    """The model with weights fitted further on every text.
+
+    Texts are dealt out by hash and sorted, so that the weights don't depend on how the table is
+    stored. Each shard's fit starts from the same weights; the results are averaged by tokens.
+    """
+    names = list(model.weights)
+    cuts = np.cumsum([model.weights[k].size for k in names])[:-1]
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS * n_shards)).alias("shard")
+    for part in range(ROUNDS):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        def fit(texts: pa.Table) -> pa.Table:
+            own = replace(shared.value, weights={k: v.copy() for k, v in shared.value.weights.items()})
+            adam, rng, tokens = Adam(own.weights), np.random.default_rng(5), 0
+            column = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])["text"].combine_chunks()
+            for _, _, data, offsets in text_slices(column, 1_000_000):
+                ids, row, _ = subwords(merges, LOWER[data], offsets)
+                own.fit_all(ids, row, adam, rng)
+                tokens += len(ids)
+            weights = np.concatenate([own.weights[k].ravel() for k in names]).astype(np.float64)
+            return pa.table({"part": pa.array([texts["shard"][0].as_py() // ROUNDS % 16], pa.int32()), "tokens": [tokens], "weights": [(tokens * weights).tobytes()]})
+
+        def add(fits: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(w.as_buffer()) for w in fits["weights"])
+            return pa.table({"part": fits["part"][:1], "tokens": [sum(fits["tokens"].to_pylist())], "weights": [total.tobytes()]})
+
+        schema = "part int, tokens long, weights binary"
+        dealt = docs.select("doc_id", "text", shard.cast("int").alias("shard")).where(F.col("shard") % ROUNDS == part)
+        sums = dealt.groupBy("shard").applyInArrow(fit, schema).groupBy("part").applyInArrow(add, schema).orderBy("part").collect()
+        if sums:
+            mean = sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["tokens"] for r in sums)
+            parts = np.split(mean.astype(np.float32), cuts)
+            model = replace(model, weights={k: w.reshape(model.weights[k].shape) for k, w in zip(names, parts, strict=True)})
+    return model
+
+
 def corpus_counts(docs: DataFrame, merges: PairMerges, n_shards: int) -> DataFrame:
     """Counts in all texts, packed by shard: words (hash, count); and in shard -1 the counts of all subwords."""
 
@@ -282,7 +351,8 @@ def text_scores(docs: DataFrame, training: Column, merges: PairMerges) -> DataFr
     alone. Of rows that repeat doc_id and text each is scored. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    n_shards = shards_for(text_bytes(docs), BYTES_PER_SHARD, 24)
+    size = text_bytes(docs)
+    n_shards = shards_for(size, BYTES_PER_SHARD, 24)
     learnt = docs.where("training")
     n_texts = learnt.count()
     counts = stored(corpus_counts(learnt, merges, n_shards), "language_model/counts")
@@ -294,6 +364,7 @@ def text_scores(docs: DataFrame, training: Column, merges: PairMerges) -> DataFr
     fitted = [subwords(merges, LOWER[data], offsets)[:2] for _, _, data, offsets in text_slices(sample["text"].combine_chunks(), 1 << 40)]
     for ids, row in fitted:
         model.fit(ids, row)
+    model = fit_on_all(model, learnt, merges, min(n_shards, shards_for(size, LEAST_BYTES_PER_FIT, 1)))
     common, common_uses = frequent_words(counts)
     common, common_uses = np.append(common, np.uint64(2**64 - 1)), np.append(common_uses, 0)
     shared = docs.sparkSession.sparkContext.broadcast((model, common, common_uses))

@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardwatch.llm import language_model
 from cardwatch.llm.decontamination import leaked_items
 from cardwatch.llm.language_model import text_scores
 from cardwatch.llm.sentence_pieces import Pieces, encoder, with_decoded_text, with_piece_ids
@@ -135,3 +136,18 @@ def test_model_beats_word_counts_on_held_out_texts(spark, merges):
     by_doc = {}
     for r in scores:  # repeated rows get the same score
         assert by_doc.setdefault(r["doc_id"], r["score"]) == pytest.approx(r["score"], rel=1e-4)
+
+
+def test_model_learns_from_texts_outside_the_first_fit(spark, merges, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE_TEXTS", 0)
+    rng = random.Random(10)
+    cycle = words(rng, 40) * 2
+    rows = []
+    for i in range(2100):
+        at = rng.randrange(40)
+        rows.append((i, " ".join(cycle[at : at + 30])))
+    ordered = [(i, t) for i, t in rows if i % 7 == 2]
+    mixed = [(10_000 + i, " ".join(rng.sample(t.split(), 30))) for i, t in ordered]
+    scores = text_scores(frame(spark, rows + mixed), (F.col("doc_id") < 10_000) & (F.col("doc_id") % 7 != 2), merges)
+    score = {r["doc_id"]: r["score"] for r in scores.collect()}
+    assert sum(score[i] for i, _ in ordered) > 0.9 * sum(score[i] for i, _ in mixed)
