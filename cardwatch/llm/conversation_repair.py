@@ -38,17 +38,25 @@ SPILL_BYTES = 1 << 24
 REPAIR = "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"
 
 
-def with_faults(turns: DataFrame) -> DataFrame:
-    """conv_id, turn, role and text without nulls, a digest of the text, and the first fault of each turn (0: none)."""
+def with_faults(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """conv_id, turn, role, a digest of the text, and the first fault of each turn (0: none), divided by conv_id.
+
+    Each conv_id of `conversations` adds a row without a role.
+    """
     bare = F.rtrim("text", F.lit(WHITE))
     same = Window.partitionBy("conv_id", "role", "digest").orderBy("turn")
+    rows = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
+        F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"),
+    ).select(
+        "conv_id", "turn", "role", F.md5("text").alias("digest"),
+        (bare == "").alias("blank"), F.right(bare, F.lit(1)).isin(".", "!", "?").alias("ended"),
+    )
+    if conversations is not None:
+        named = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
+        rows = rows.unionByName(named, allowMissingColumns=True)
     return (
-        turns.select(
-            F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
-            F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"),
-        )
-        .select("*", F.md5("text").alias("digest"), (bare == "").alias("blank"), F.right(bare, F.lit(1)).isin(".", "!", "?").alias("ended"))
-        .drop("text").repartition("conv_id")
+        rows.repartition("conv_id")
         .withColumn("nth", F.row_number().over(same))
         .withColumn("fault", F.when(F.col("blank"), BLANK).when(F.col("nth") > 1, DUPLICATE).when(~F.col("ended"), TRUNCATED).otherwise(0))
     )
@@ -172,12 +180,9 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame | None = Non
             gaps = last - first + 1 - distinct if distinct else 0
             yield conv_id, gaps, *counts[1:], illegal, *repair.finish()
 
-    rows = with_faults(turns).select("conv_id", "turn", F.left("role", F.lit(1)).alias("initial"), "fault", "role", "digest", "nth")
-    if conversations is not None:
-        named = conversations.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-        rows = rows.unionByName(named, allowMissingColumns=True)
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "digest", "nth")
-    return ordered.select("conv_id", "turn", "initial", "fault").mapInArrow(lambda batches: _batches(repairs(_rows(batches)), schema), REPAIR)
+    ordered = with_faults(turns, conversations).sortWithinPartitions("conv_id", "turn", "role", "digest", "nth")
+    rows = ordered.select("conv_id", "turn", F.left("role", F.lit(1)).alias("initial"), "fault")
+    return rows.mapInArrow(lambda batches: _batches(repairs(_rows(batches)), schema), REPAIR)
 
 
 def _in_order(turns: DataFrame, repairs: DataFrame) -> DataFrame:
