@@ -14,12 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 
 LANES = 64
-CHECKPOINT_STEPS = 512
+CHECKPOINT_STEPS = 256
 SCALE_BITS = 20
 SCALE = 1 << SCALE_BITS
 WORD = np.uint64(32)
 LOWEST = np.uint64(1 << 32)  # a state below this takes in a word
-LOW_BITS = np.uint64((1 << 32) - 1)
 
 
 @dataclass
@@ -74,15 +73,15 @@ def encode_runs(runs: list[np.ndarray], table: Frequencies) -> list[Coded]:
     for step in range(steps[0] - 1, -1, -1):
         n = going[step]
         now = symbols[first[:n] + step]
-        x, f = state[:n], share[now]
-        full = (x >> np.uint64(64 - SCALE_BITS)) >= f
-        run = np.nonzero(full)[0]
-        words.append((x[full] & LOW_BITS).astype(np.uint32))
-        owners.append(run)
-        sent[step, :n] = np.bincount(run, minlength=n)
-        x = np.where(full, x >> WORD, x)
-        whole = x // f
-        state[:n] = (whole << np.uint64(SCALE_BITS)) + (x - whole * f) + start[now]
+        x, f = state[:n].ravel(), share[now].ravel()  # a view of the states
+        full = np.flatnonzero((x >> np.uint64(64 - SCALE_BITS)) >= f)
+        large = x[full]
+        words.append(large.astype(np.uint32))  # the lower half
+        x[full] = large >> WORD
+        owners.append(full // LANES)
+        sent[step, :n] = np.bincount(owners[-1], minlength=n)
+        # x = x // f * SCALE + x % f + start
+        x += x // f * (np.uint64(SCALE) - f) + start[now].ravel()
         if step % CHECKPOINT_STEPS == 0:
             for i in range(n):
                 noted[i].append(state[i].copy())
@@ -115,18 +114,17 @@ def decode_runs(coded: list[Coded], table: Frequencies) -> list[np.ndarray]:
     going = np.searchsorted(-length, -np.arange(length[0]), "left")
     for step in range(length[0]):
         n = going[step]
-        x = state[:n]
+        x = state[:n].ravel()
         slot = x & np.uint64(SCALE - 1)
-        now = owner_of[slot]
-        found[step, :n] = now
-        x = share[now] * (x >> np.uint64(SCALE_BITS)) + slot - start[now]
-        short = x < LOWEST
-        run = np.nonzero(short)[0]
+        now = owner_of[slot.view(np.int64)]
+        found[step, :n] = now.reshape(n, LANES)
+        x[:] = share[now] * (x >> np.uint64(SCALE_BITS)) + (slot - start[now])
+        short = np.flatnonzero(x < LOWEST)
+        run = short // LANES
         taken = np.bincount(run, minlength=n)
-        nth = np.arange(len(run)) - (np.cumsum(taken) - taken)[run]
-        x[short] = (x[short] << WORD) | stream[np.minimum(at[run] + nth, len(stream) - 1)]
+        places = (at[:n] - np.cumsum(taken) + taken)[run] + np.arange(len(run))
+        x[short] = (x[short] << WORD) | stream[np.minimum(places, len(stream) - 1)]
         at[:n] += taken
-        state[:n] = x
     out = [np.empty(n * LANES, np.uint32) for n in turns]
     for j, (n, i, k) in enumerate(stretches):
         follows = coded[i].states[(k + 1) * LANES : (k + 2) * LANES]

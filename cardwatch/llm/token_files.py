@@ -30,10 +30,11 @@ from cardwatch.llm.tables import documents
 from cardwatch.session import job_folder
 
 END_ID = 2
-BLOCK_IDS = 1 << 16
+BLOCK_IDS = 1 << 15
 GROUP_IDS = 1 << 21
 REMEMBERED_PIECES = 1_000_000
 # A space after anything but white space always begins a new token, so a text may be cut before it.
+MARKS = tuple(".,;:!?")
 CUT = re.compile(r"(?<=\S) ")
 
 GROUP = (
@@ -62,6 +63,7 @@ class PieceEncoder:
         pieces = self.library.get_vocab(with_added_tokens=True)
         self.widths = np.zeros(max(pieces.values()) + 1, np.int64)  # in bytes: byte-level pieces have a character for each
         self.widths[list(pieces.values())] = [len(p) for p in pieces]
+        self.marks = {mark: pieces[mark] for mark in MARKS}
         self._forget()
 
     def _forget(self) -> None:
@@ -83,10 +85,8 @@ class PieceEncoder:
                 parts[i] = CUT.split(texts[i])
             codes, sizes = self._look_up(parts)
         heads = [e.ids for e in self.library.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)]
-        counts = self.counts[codes]
-        ends = np.cumsum(np.append(0, counts))
-        tails = self.ids[np.repeat(self.starts[codes] - ends[:-1], counts) + np.arange(ends[-1])]
-        cuts = ends[np.append(0, np.cumsum(sizes))]
+        tails, counts = self._ids_of(codes)
+        cuts = np.cumsum(np.append(0, counts))[np.append(0, np.cumsum(sizes))]
         found = list(chain.from_iterable((np.array(h, np.uint32), tails[a:b]) for h, a, b in zip(heads, cuts, cuts[1:], strict=False)))
         return np.concatenate(found or [tails]), np.diff(cuts) + [len(h) for h in heads]
 
@@ -96,32 +96,45 @@ class PieceEncoder:
         sizes = np.array([len(p) - 1 for p in parts], np.int64)
         codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(p[1:] for p in parts)), np.int64, int(sizes.sum()))
         if len(self.codes) > known:
-            self._learn([" " + piece for piece in islice(self.codes, known, None)])
+            self._learn(known)
         return codes, sizes
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: those that end a token in one go, the open ones one by one."""
+    def _learn(self, known: int) -> None:
+        """Encode the pieces after the first `known` ones: most in one go, the open ones one by one.
+
+        A mark after a letter is a token of its own, so it is added to what the rest of the piece gives.
+        """
+        marked = [(i, p[:-1], p[-1]) for i, p in enumerate(islice(self.codes, known, None)) if p[-1:] in MARKS and p[-2:-1].isalpha()]
+        stems = np.array([self.codes[stem] for _, stem, _ in marked], np.int64)
+        pieces = [" " + piece for piece in islice(self.codes, known, None)]
         is_open = np.fromiter((p[-1].isspace() for p in pieces), bool, len(pieces))
-        starts, counts, size = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64), len(self.ids)
-        new = [self.ids]
-        closed = np.flatnonzero(~is_open)
-        for group in np.array_split(closed, len(closed) // 20_000 + 1):
+        is_whole = ~is_open
+        is_whole[[i for i, _, _ in marked]] = False
+        self.starts, self.counts = (np.append(x, np.zeros(len(pieces), np.int64)) for x in (self.starts, self.counts))
+        self.open = np.append(self.open, is_open)
+        whole = np.flatnonzero(is_whole)
+        for group in np.array_split(whole, len(whole) // 20_000 + 1):
             spaced = [pieces[i] for i in group.tolist()]
             ids = np.array(self.library.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.cumsum([len(s.encode()) for s in spaced])
-            cuts = np.searchsorted(np.cumsum(self.widths[ids]), ends, "right")
-            counts[group] = np.diff(cuts, prepend=0)
-            starts[group] = size + cuts - counts[group]
-            new.append(ids)
-            size += len(ids)
-        alone = np.flatnonzero(is_open).tolist()
-        for i, e in zip(alone, self.library.encode_batch_fast([pieces[i] for i in alone], add_special_tokens=False), strict=True):
-            new.append(np.array(e.ids, np.uint32))
-            starts[i], counts[i] = size, len(e.ids)
-            size += len(e.ids)
-        self.ids = np.concatenate(new)
-        self.starts, self.counts = np.append(self.starts, starts), np.append(self.counts, counts)
-        self.open = np.append(self.open, is_open)
+            cuts = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(s.encode()) for s in spaced]), "right")
+            self._store(known + group, ids, np.diff(cuts, prepend=0))
+        alone = np.flatnonzero(is_open)
+        found = [e.ids for e in self.library.encode_batch_fast([pieces[i] for i in alone.tolist()], add_special_tokens=False)]
+        self._store(known + alone, np.array(list(chain.from_iterable(found)), np.uint32), np.array([len(f) for f in found], np.int64))
+        if marked:
+            marks = np.array([self.marks[mark] for _, _, mark in marked], np.uint32)
+            ids, counts = self._ids_of(stems)
+            self._store(known + np.array([i for i, _, _ in marked]), np.insert(ids, np.cumsum(counts), marks), counts + 1)
+
+    def _store(self, codes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.starts[codes], self.counts[codes] = len(self.ids) + np.cumsum(counts) - counts, counts
+        self.ids = np.append(self.ids, ids)
+
+    def _ids_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `codes` in a row, and how many each has."""
+        counts = self.counts[codes]
+        ends = np.cumsum(np.append(0, counts))
+        return self.ids[np.repeat(self.starts[codes] - ends[:-1], counts) + np.arange(ends[-1])], counts
 
 
 @cache

@@ -44,7 +44,9 @@ def test_ids_take_about_their_entropy():
     ids = np.minimum(np.random.default_rng(6).geometric(0.05, 500_000), 400).astype(np.uint32)
     share = np.bincount(ids)[ids] / len(ids)
     (coded,) = encode_runs([ids], Frequencies.of(ids))
-    assert coded.words.nbytes + coded.states.nbytes < 1.03 * -np.log2(share).sum() / 8
+    least = -np.log2(share).sum() / 8
+    assert coded.words.nbytes < 1.002 * least
+    assert coded.words.nbytes + coded.states.nbytes < 1.05 * least  # with the checkpoints
 
 
 def test_a_single_id_and_damage():
