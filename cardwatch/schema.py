@@ -106,6 +106,8 @@ TABLES = {
     "txn_history": TXN_HISTORY,
     "bus_messages": BUS_MESSAGES,
     "encoder_codes": ENCODER_CODES,
+    "live_documents": TXN_HISTORY,
+    "live_results": BUS_MESSAGES,
 }
 
 # The 33 ordered inputs of the full scoring profile.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.operators import intake
+from cardwatch.streaming.queries import start
 from cardwatch.streaming.sinks import read_batches, read_slot, update_slot, write_batch
 
 
@@ -69,7 +70,7 @@ def start_intake(
         lambda batch, batch_id: process_intake_batch(batch, batch_id, out, slot_only)
     ).option("checkpointLocation", out.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start(requests.sparkSession, writer)
 
 
 def run_intake(requests: DataFrame, out: IntakeOutputs, slot_only: bool = False) -> None:

@@ -18,17 +18,18 @@ from cardwatch.operators.routing import format_alerts
 from cardwatch.operators.verdicts import apply_verdicts, verdicts
 from cardwatch.sources.messages import ALERTS_CHANNEL, decode_envelopes, on_channel
 from cardwatch.streaming.features import distinct_message_stream
+from cardwatch.streaming.queries import start
 
 
 def _append(df: DataFrame, folder: str, name: str) -> StreamingQuery:
-    return (
+    writer = (
         df.writeStream.format("parquet")
         .option("path", posixpath.join(folder, name))
         .option("checkpointLocation", posixpath.join(folder, f"_checkpoint_{name}"))
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    return start(df.sparkSession, writer)
 
 
 def start_alert_outbox(bus_stream: DataFrame, folder: str, sender: str, recipient: str) -> StreamingQuery:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ from cardwatch.operators.models import load_artifacts, score
 from cardwatch.operators.routing import route_predictions
 from cardwatch.sources.messages import FEATURE_CHANNEL, decode_envelopes, message_records, on_channel
 from cardwatch.streaming.features import distinct_message_stream
+from cardwatch.streaming.queries import start
 from cardwatch.streaming.sinks import read_batches, write_batch
 
 
@@ -50,16 +52,16 @@ def start_scoring(spark: SparkSession, bus_stream: DataFrame, model_path: str, f
     alerts_path = posixpath.join(folder, "alerts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        results, alerts = route_predictions(batch)
-        write_batch(results, results_path, batch_id)
-        write_batch(alerts, alerts_path, batch_id)
-
-    return (
-        scored.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", posixpath.join(folder, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)  # scored once for both channels
+        try:
+            results, alerts = route_predictions(batch)
+            write_batch(results, results_path, batch_id)
+            write_batch(alerts, alerts_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = scored.writeStream.foreachBatch(publish).option("checkpointLocation", posixpath.join(folder, "_checkpoint"))
+    return start(spark, writer.trigger(availableNow=True))
 
 
 def results(spark: SparkSession, folder: str) -> DataFrame:

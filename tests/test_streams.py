@@ -23,11 +23,8 @@ from cardwatch.streaming.bounded import read_in_runs
 from tests.helpers import rows_of
 
 
-def _land(df, folder, max_rows=None):
-    writer = df.write.mode("append")
-    if max_rows:
-        writer = writer.option("maxRecordsPerFile", str(max_rows))
-    writer.parquet(folder)
+def _land(df, folder):
+    df.write.mode("append").parquet(folder)
 
 
 def test_intake_stream_equals_batch_form(spark, small_tables):
@@ -96,10 +93,11 @@ def test_feature_parity_and_restart(spark, small_tables):
 
 def test_bounded_runs_laws(spark, small_tables):
     folder = job_folder(spark, "test_bounded")
+    deliveries = read_table(spark, small_tables, "bus_messages").where("delivery_id % 3 = 0")
     landing = posixpath.join(folder, "landing")
-    deliveries = read_table(spark, small_tables, "bus_messages")
-    _land(deliveries, landing, max_rows=10)
-    runs = read_in_runs(spark, landing, BUS_MESSAGES, folder, select=lambda df: df.select("delivery_id")).collect()
+    _land(deliveries.coalesce(1), landing)  # one file with far more messages than a run may take
+    arriving = read_stream(spark, landing, BUS_MESSAGES).select("delivery_id")
+    runs = read_in_runs(arriving, folder, 10).collect()
     per_run = {}
     for r in runs:
         per_run.setdefault(r["run"], []).append(r["delivery_id"])
