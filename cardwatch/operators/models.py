@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,7 +88,10 @@ ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 class SplitFeatures:
-    """A hash split of usable rows, with features fitted on the training side only.
+    """Usable rows split into training and test rows, with features fitted on the training side only.
+
+    By default a hash of the transaction key splits them; `test` is another condition for test rows. Statistics
+    of the training rows that are known already are given as `fitted`.
 
     Features of both sides are computed in one pass and cached once. Tree ensembles
     sample rows per partition, so the layout depends on the data alone: the number of
@@ -96,9 +99,9 @@ class SplitFeatures:
     sorted inside each partition. The same data gives the same model on any cluster.
     """
 
-    def __init__(self, df: DataFrame):
-        usable = usable_rows(df).withColumn("_test", is_test_row(F.col("trans_num")))
-        self.fitted = fit_features(usable.where(~F.col("_test")))
+    def __init__(self, df: DataFrame, test: Column | None = None, fitted: FittedFeatures | None = None):
+        usable = usable_rows(df).withColumn("_test", is_test_row(F.col("trans_num")) if test is None else test)
+        self.fitted = fitted or fit_features(usable.where(~F.col("_test")))
         parts = max(LEAST_TRAINING_PARTITIONS, math.ceil(usable.count() / ROWS_PER_TRAINING_PARTITION))
         matrix = (
             basic_feature_matrix(usable, self.fitted, keep=("_test", "trans_num"))

@@ -6,12 +6,18 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardwatch.functions.codec import decode_status, decode_text, json_double, json_integer, json_string, with_parsed
 from cardwatch.functions.timestamps import day_part, parse_date_text, parse_timestamp_text
 from cardwatch.operators import intake, verdicts
+from cardwatch.schema import TRANSACTION_COLUMNS
 from cardwatch.session import job_folder
+from cardwatch.sources.channels import Channel
+from cardwatch.sources.daily_store import load_documents, payments
 from cardwatch.sources.messages import decode_envelopes as decode
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.messages import encode_messages
+from cardwatch.sources.tables import read_table, spread_for_cpu
 
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,3 +154,55 @@ def unscored_history_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = verdicts.scored_messages(read_table(spark, folder, "bus_messages")).where(F.col("trans_num").isNotNull())
     never = history.join(scored.select("trans_num").distinct(), on="trans_num", how="left_anti")
     return never.select("doc_id", "trans_num", "ingest_seq", "inserted_at")
+
+
+POSTED_COLUMNS = [c for c in TRANSACTION_COLUMNS if c not in ("id", "is_fraud")]
+REPLAYED = "message_id string, data string"
+
+
+def replay_history(spark: SparkSession, folder: str, channel: Channel | None = None, publication: str = "replay") -> DataFrame:
+    """Publish every stored document again as a raw message, as it was posted, and read the channel back.
+
+    Without a `channel`, the messages go to new Parquet files. Replaying again under the same
+    `publication` replaces the messages.
+    """
+    channel = channel or Channel("parquet", job_folder(spark, "replay_history"))
+    history = read_table(spark, folder, "txn_history")
+    endless = {c: F.when(F.abs(c) < float("inf"), F.col(c)) for c, kind in history.dtypes if kind == "double"}
+    messages = encode_messages(history.withColumns(endless), POSTED_COLUMNS)
+    data = F.translate(F.base64(F.encode("message", "UTF-8")), "\r\n", "")
+    channel.publish(messages.select(F.col("doc_id").alias("message_id"), data.alias("data")), publication)
+    published = channel.read(spark, StructType.fromDDL(REPLAYED))
+    doc = F.col("_doc")
+    return with_parsed(spread_for_cpu(published), decode_text(F.col("data"), decode_status(F.col("data")))).select(
+        "message_id", "data", json_string(doc, "$.trans_date_trans_time").alias("trans_date_trans_time"),
+        json_integer(doc, "$.cc_num").alias("cc_num"), json_string(doc, "$.merchant").alias("merchant"),
+        json_double(doc, "$.amt").alias("amt"), json_string(doc, "$.trans_num").alias("trans_num"),
+    )
+
+
+def intake_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected intake requests per day of receipt and reason."""
+    requests = intake.validate_intake(read_table(spark, folder, "intake_requests"))
+    return requests.where("reason is not null").groupBy(F.to_date("received_at").alias("received_on"), "reason").agg(F.count("*").alias("rejected"))
+
+
+def verdict_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of insertion, how long flagged documents waited for their first fraud verdict."""
+    documents = read_table(spark, folder, "txn_history").unionByName(read_table(spark, folder, "live_documents"))
+    deliveries = read_table(spark, folder, "bus_messages").unionByName(read_table(spark, folder, "live_results"))
+    first = verdicts.verdicts(deliveries).groupBy("trans_num").agg(F.min("delivered_at").alias("verdict_at"))
+    waited = F.timestamp_diff("MICROSECOND", F.col("inserted_at"), F.col("verdict_at")) / 1e6
+    flagged = documents.select("trans_num", "inserted_at").join(first, "trans_num").withColumn("seconds", F.when(waited >= 0, waited))
+    return flagged.groupBy(F.to_date("inserted_at").alias("inserted_on")).agg(
+        F.count("*").alias("flagged"), F.count_if(F.col("seconds").isNull()).alias("verdict_first"),
+        F.avg("seconds").alias("mean_seconds"), F.max("seconds").alias("max_seconds"),
+    )
+
+
+def daily_history_store(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """All stored documents as payments in a table divided by day: the history first, then the documents stored since."""
+    path = path or job_folder(spark, "daily_history")
+    for name in ("txn_history", "live_documents"):
+        load_documents(read_table(spark, folder, name), path)
+    return payments(spark, path)

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import posixpath
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cardwatch.functions.timestamps import parse_timestamp_text
 from cardwatch.operators import encoding, features, models
+from cardwatch.operators.feature_parts import fit_parts
+from cardwatch.operators.metrics import auc_roc
 from cardwatch.operators.split import split_bucket, train_test
 from cardwatch.plans.transactions import card_txns, full_feature_frame
 from cardwatch.schema import FULL_PROFILE_COLUMNS, STORED_CODE_COLUMNS
 from cardwatch.session import job_folder
+from cardwatch.sources.tables import read_table
 
 
 def _train_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -129,39 +131,77 @@ def score_with_external_model(spark: SparkSession, folder: str, predict=threshol
 
 
 TUNING_FOLDS = 3
+TUNED_TREES = [20, 50]
+TUNED_DEPTHS = [3, 5]
 
 
 def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate a random-forest grid on the training rows; one row per setting, best marked.
 
     Folds come from a hash of the transaction key, so they are stable under any
-    partitioning and keep all lines of one key in one fold.
+    partitioning and keep all lines of one key in one fold. The features of each validation
+    use statistics of the other folds alone.
     """
-    split = models.SplitFeatures(card_txns(spark, folder))
-    try:
-        keyed = split.train.withColumn("fold", (split_bucket(F.col("trans_num"), "fold") % TUNING_FOLDS).cast("int"))
-        estimator = models.random_forest()
-        grid = (
-            ParamGridBuilder()
-            .addGrid(estimator.numTrees, [20, 50])
-            .addGrid(estimator.maxDepth, [3, 5])
-            .build()
-        )
-        evaluator = BinaryClassificationEvaluator(labelCol=models.LABEL, metricName="areaUnderROC", numBins=0)
-        cv = CrossValidator(
-            estimator=models.with_assembler(estimator), estimatorParamMaps=grid, evaluator=evaluator,
-            foldCol="fold", seed=42, parallelism=2,
-        )
-        fitted = cv.fit(keyed)
-        rows = [
-            (int(params[estimator.numTrees]), int(params[estimator.maxDepth]), float(metric))
-            for params, metric in zip(grid, fitted.avgMetrics)
-        ]
-    finally:
-        split.release()
-    best = max(rows, key=lambda r: (r[2], -r[0], -r[1]))  # of equal ones the smallest model
-    schema = T.StructType([
-        T.StructField("num_trees", T.IntegerType()), T.StructField("max_depth", T.IntegerType()),
-        T.StructField("mean_auc", T.DoubleType()), T.StructField("best", T.BooleanType()),
-    ])
-    return spark.createDataFrame([(*r, r == best) for r in rows], schema)
+    train, _ = train_test(models.usable_rows(card_txns(spark, folder)))
+    folds = train.withColumn("fold", (split_bucket(F.col("trans_num"), "fold") % TUNING_FOLDS).cast("int"))
+    parts = fit_parts(folds, "fold")
+    scores: dict[tuple[int, int], list[float]] = {setting: [] for setting in product(TUNED_TREES, TUNED_DEPTHS)}
+    for fold in range(TUNING_FOLDS):
+        split = models.SplitFeatures(folds, F.col("fold") == fold, parts.fitted(F.col("part") != fold))
+        try:
+            for (trees, depth), found in scores.items():
+                model = models.with_assembler(models.random_forest().setNumTrees(trees).setMaxDepth(depth)).fit(split.train)
+                auc = auc_roc(models.score(model, split.test), models.LABEL).first()["auc"]
+                found += [] if auc is None else [auc]  # a fold with one label only has none
+        finally:
+            split.release()
+    rows = [(*setting, float(np.mean(found)) if found else None) for setting, found in scores.items()]
+    best = max(rows, key=lambda r: (r[2] or 0.0, -r[0], -r[1]))  # of equal ones the smallest model
+    return spark.createDataFrame([(*r, r == best) for r in rows], "num_trees int, max_depth int, mean_auc double, best boolean")
+
+
+BACKTEST = (
+    "quarter_start date, train_rows long, test_rows long, test_frauds long, tn long, fp long, fn long, tp long, recall double, auc double"
+)
+
+
+def quarterly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the random forest on all quarters before each one and test it on that quarter, as it would have run.
+
+    Amount statistics and merchant counts are taken once from each quarter and added up.
+    """
+    dated = models.usable_rows(card_txns(spark, folder)).where("trans_date_trans_time is not null")
+    rows = dated.withColumn("quarter", F.trunc("trans_date_trans_time", "quarter"))
+    parts = fit_parts(rows, "quarter")
+    known = sorted((r["part"], r["rows"]) for r in parts.moments.collect())
+    results, before = [], 0
+    for (quarter, n), (_, earlier) in zip(known[1:], known, strict=False):
+        before += earlier
+        split = models.SplitFeatures(rows.where(F.col("quarter") <= quarter), F.col("quarter") == quarter, parts.fitted(F.col("part") < quarter))
+        try:
+            r = models.evaluate(models.score(models.fit(split, "random_forest"), split.test), "random_forest").first()
+        finally:
+            split.release()
+        results.append((quarter, before, n, *(r[c] for c in ("test_frauds", "tn", "fp", "fn", "tp", "recall", "auc"))))
+    return spark.createDataFrame(results, BACKTEST)
+
+
+VERDICT_COLUMNS = ["doc_id", "trans_num", "unusual_amount", "uncommon_merchant", "late_night_transaction", "prediction", "score"]
+
+
+def score_history_documents(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Score every stored document that has an amount with the saved random forest; the verdicts are written to a table.
+
+    `location` names a model saved with its statistics; without it, the forest is trained on the export and saved first.
+    """
+    output = job_folder(spark, "history_verdicts")
+    if location is None:
+        models.evaluate_models(card_txns(spark, folder), ["random_forest"], save_to=posixpath.join(output, "model"))
+        location = posixpath.join(output, "model", "random_forest")
+    model, fitted = models.load_artifacts(spark, location)
+    documents = models.usable_rows(read_table(spark, folder, "txn_history"))
+    timed = documents.withColumn("trans_ts", parse_timestamp_text(F.col("trans_date_trans_time")))
+    inputs = features.with_basic_features(timed, fitted, "trans_ts").fillna(0, ["late_night_transaction"])
+    verdicts = posixpath.join(output, "verdicts")
+    models.score(model, inputs).select(*VERDICT_COLUMNS).write.parquet(verdicts)
+    return spark.read.parquet(verdicts)
