@@ -4,29 +4,35 @@ Two sets with a Jaccard similarity of at least the threshold share a token among
 few of each, whatever order all tokens are put in. Candidates must do so under every
 one of several orders, which all begin with rare tokens but break ties differently.
 
-Groups of near copies would make every pair of them a candidate. So each document is
+Documents with equal sets are linked by a digest, and one of them stands for all. Groups of
+near copies would still make every pair of them a candidate. So each document is
 first compared with one document for each of its first tokens only, the one that has
 that token first; most near copies are then known to belong together. Only pairs of documents still
-apart are looked at in full.
+apart are looked at in full. Whole sets are fetched last, for pairs that pass every order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.arrays import LOWER, mixed, packed, range_hashes, text_slices, unpacked, word_bounds, word_hashes
 from cardwatch.llm.components import components
 from cardwatch.llm.tables import documents, stored
+from cardwatch.operators.lookup import broadcast_if_small
 
 # The load of a token is how often tokens with its upper hash bits occur; one byte for each value is sent to all tasks.
 LOAD_BITS = 22
 LOAD_PART = 1 << 16
 ORDERS = 3
+# Up to so many document ids are sent to all tasks, to pick texts without a shuffle; more are joined by one.
+BROADCAST_IDS = 4_000_000
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -55,25 +61,60 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
 def token_loads(docs: DataFrame, size: int) -> np.ndarray:
     """For each value of a token's upper bits the logarithm of how many tokens of all documents have it."""
 
+    groups = math.isqrt(docs.rdd.getNumPartitions()) + 1
+    n_parts = (1 << LOAD_BITS) // LOAD_PART
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << LOAD_BITS, np.uint32)
         for batch in batches:
-            total = np.zeros(1 << LOAD_BITS, np.uint32)
             for _, _, token in shingle_sets(batch["text"], size):
                 total += np.bincount((token >> np.uint64(64 - LOAD_BITS)).astype(np.int64), minlength=1 << LOAD_BITS).astype(np.uint32)
-            yield packed([(np.repeat(np.arange((1 << LOAD_BITS) // LOAD_PART), LOAD_PART), {"loads": np.minimum(total, 65535).astype(np.uint16)})])
+        if total.any():
+            # a task's table goes to one of several groups for each part, whose sums are added up after that
+            shard = np.arange(n_parts) * groups + TaskContext.get().partitionId() % groups
+            yield packed([(np.repeat(shard, LOAD_PART), {"loads": total})])
+
+    def add(part: pa.Table) -> np.ndarray:
+        total = np.zeros(LOAD_PART, np.uint64)
+        for chunk in part["loads"].chunks:
+            for loads in chunk:
+                total += np.frombuffer(loads.as_buffer(), np.uint32)
+        return np.minimum(total, np.iinfo(np.uint32).max)
+
+    def add_tasks(part: pa.Table) -> pa.Table:
+        shard = part["shard"][0].as_py() // groups
+        return pa.table({"shard": pa.array([shard], pa.int32()), "loads": pa.array([add(part).astype(np.uint32).tobytes()], pa.binary())})
 
-    def add(part: pa.Table) -> pa.Table:
-        total = unpacked(part, "loads", np.uint16).reshape(-1, LOAD_PART).sum(axis=0, dtype=np.int64)
-        return pa.table({"shard": part["shard"][:1], "loads": pa.array([np.round(4 * np.log2(total + 1)).astype(np.uint8).tobytes()], pa.binary())})
+    def add_groups(part: pa.Table) -> pa.Table:
+        return pa.table({"shard": part["shard"][:1], "loads": pa.array([np.round(4 * np.log2(add(part) + 1.0)).astype(np.uint8).tobytes()], pa.binary())})
 
     schema = "shard int, loads binary"
-    parts = docs.select("text").mapInArrow(count, schema).groupBy("shard").applyInArrow(add, schema).collect()
+    sums = docs.select("text").mapInArrow(count, schema).groupBy("shard").applyInArrow(add_tasks, schema)
+    parts = sums.groupBy("shard").applyInArrow(add_groups, schema).collect()
     loads = np.zeros(1 << LOAD_BITS, np.uint8)
     for part in parts:
         loads[part["shard"] * LOAD_PART : (part["shard"] + 1) * LOAD_PART] = np.frombuffer(part["loads"], np.uint8)
     return loads
 
 
+def set_digests(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, n_shingles and, for sets that aren't empty, a 128-bit digest of every row."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, sums = np.zeros(len(batch), np.int64), np.zeros((2, len(batch)), np.uint64)
+            for first, row, token in shingle_sets(batch["text"], size):
+                if len(row):
+                    found, cuts = np.unique(row, return_index=True)
+                    counts[first + found] = np.diff(np.append(cuts, len(row)))
+                    for k in (0, 1):
+                        sums[k, first + found] = np.add.reduceat(mixed(token + np.uint64(k + 1)), cuts)
+            one, other = (pa.array(x.view(np.int64), mask=counts == 0) for x in sums)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), one, other], names=["doc_id", "n_shingles", "one", "other"])
+
+    return docs.mapInArrow(rows, "doc_id long, n_shingles long, one long, other long")
+
+
 def first_tokens(row: np.ndarray, token: np.ndarray, loads: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, ...]:
     """Row, token, place and set size of the tokens that two similar sets can't both do without, in the given order."""
     load = loads[(token >> np.uint64(64 - LOAD_BITS)).astype(np.int64)].astype(np.uint64)
@@ -94,8 +135,18 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     over links. Texts without words, null ones included, link with nothing. Rows
     with equal doc_id form one component, rows with a null doc_id have a null one. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    loads = docs.sparkSession.sparkContext.broadcast(token_loads(docs, size))
+    every = docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    digests = stored(set_digests(docs, size), "jaccard_join/digests")
+    same = ["n_shingles", "one", "other"]
+    named = digests.where("doc_id is not null and one is not null")
+    heads = named.groupBy(*same).agg(F.min("doc_id").alias("a"), F.count("*").alias("uses")).where("uses > 1").drop("uses")
+    copies = stored(named.join(heads, same).where("doc_id <> a").select("a", F.col("doc_id").alias("b"), *same).distinct(), "jaccard_join/copies")
+    # a doc_id that has another text as well still takes part
+    others = named.join(copies.select(F.col("b").alias("doc_id"), *same), ["doc_id", *same], "left_anti").select("doc_id")
+    dropped = stored(copies.select(F.col("b").alias("doc_id")).distinct().join(others, "doc_id", "left_anti"), "jaccard_join/dropped")
+    docs = docs.join(broadcast_if_small(dropped, BROADCAST_IDS), "doc_id", "left_anti")
+    copies = copies.select("a", "b")
+    loads = docs.sparkSession.sparkContext.broadcast(token_loads(every, size))
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """First tokens under the first order, and for each document one row without a token."""
@@ -108,44 +159,66 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
                     names=["doc_id", "token", "place", "n"],
                 )
 
+    def by_row(row: np.ndarray, values: np.ndarray, rows: int) -> list[np.ndarray]:
+        return np.split(values, np.searchsorted(row, np.arange(1, rows)))
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Size of each set and its first tokens under every order, one after the other."""
+        for batch in batches:
+            packed_rows = [np.zeros(1, np.uint64)] * len(batch)
+            for first, row, token in shingle_sets(batch["text"], size):
+                rows = int(row[-1]) + 1 if len(row) else 0
+                parts = [by_row(np.arange(rows), np.bincount(row).astype(np.uint64), rows)] if rows else []
+                for order in range(ORDERS if rows else 0):
+                    at, found, _, _ = first_tokens(row, token, loads.value, order, percent)
+                    parts.append(by_row(at, found, rows))
+                packed_rows[first : first + rows] = map(np.concatenate, zip(*parts, strict=True))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([x.tobytes() for x in packed_rows], pa.binary())], names=["doc_id", "firsts"])
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Size, digest and tokens of each set, with the first tokens under the other orders."""
         for batch in batches:
-            n_rows, tokens, firsts = len(batch), [], []
+            tokens = [b""] * len(batch)
             for first, row, token in shingle_sets(batch["text"], size):
-                last = first + (int(row[-1]) + 1 if len(row) else 0)
-                tokens += [b""] * (first - len(tokens))
-                cuts = np.searchsorted(row, np.arange(last - first + 1))
-                tokens += [token[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-                other = [first_tokens(row, token, loads.value, k, percent)[:2] for k in range(1, ORDERS)]
-                firsts += [b""] * (first - len(firsts))
-                sides = [np.searchsorted(r, np.arange(last - first + 1)) for r, _ in other]
-                for i in range(last - first):
-                    parts = [t[c[i] : c[i + 1]] for (_, t), c in zip(other, sides)]
-                    firsts.append(b"".join(np.sort(p).tobytes() for p in parts))
-            tokens += [b""] * (n_rows - len(tokens))
-            firsts += [b""] * (n_rows - len(firsts))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(tokens, pa.binary()), pa.array(firsts, pa.binary())], names=["doc_id", "tokens", "firsts"])
+                rows = int(row[-1]) + 1 if len(row) else 0
+                tokens[first : first + rows] = [x.tobytes() for x in by_row(row, token, rows)[:rows]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs that share enough first tokens under every order.
+
+        The first tokens of one set, the one whose last of them comes first in the order, can only be among the
+        first tokens of the other. So the sets share no more than these have in common and the rest of one set.
+        """
+        for batch in batches:
+            keep = []
+            for values in zip(batch["firsts"], batch["other_firsts"], strict=True):
+                (n, *x), (m, *y) = ((int(v[0]), *v[1:].reshape(ORDERS, -1)) for v in (np.frombuffer(v.as_buffer(), np.uint64) for v in values))
+                keep.append(n > 0 and m > 0 and all(
+                    len(c := np.intersect1d(p, q, assume_unique=True)) and (100 + percent) * (len(c) + max(n - len(p), m - len(q))) >= percent * (n + m)
+                    for p, q in zip(x, y, strict=True)
+                ))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            columns = [batch[c] for c in ("tokens", "other_tokens", "firsts", "other_firsts")]
-            for values in zip(*columns, strict=True):
-                a, b, x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in values)
-                x, y = x.reshape(ORDERS - 1, -1), y.reshape(ORDERS - 1, -1)
-                ok = all(len(np.intersect1d(p, q, assume_unique=True)) for p, q in zip(x, y))
-                common = len(np.intersect1d(a, b, assume_unique=True)) if ok else 0
+            for values in zip(batch["tokens"], batch["other_tokens"], strict=True):
+                a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in values)
+                common = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    def passing(pairs: DataFrame, column: str, make: Callable, test: Callable) -> DataFrame:
+        """The pairs that pass `test` on what `make` derives from both texts; no other texts are read."""
+        ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard_join/ids")
+        texts = docs.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id")
+        known = stored(texts.mapInArrow(make, f"doc_id long, {column} binary"), f"jaccard_join/{column}")
+        one, other = known.toDF("a", column), known.toDF("b", f"other_{column}")
+        return stored(pairs.join(one, "a").join(other, "b").mapInArrow(test, "a long, b long").distinct(), "jaccard_join/passed")
+
     def verified(pairs: DataFrame) -> DataFrame:
-        """The similar ones among `pairs`; only their texts are made into sets again."""
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        tokens = stored(docs.join(ids, "doc_id").mapInArrow(sets, "doc_id long, tokens binary, firsts binary"), "jaccard_join/sets")
-        one = tokens.withColumnsRenamed({"doc_id": "a"})
-        other = tokens.withColumnsRenamed({"doc_id": "b", "tokens": "other_tokens", "firsts": "other_firsts"})
-        return pairs.join(one, "a").join(other, "b").mapInArrow(similar, "a long, b long")
+        """The similar ones among `pairs`. Whole sets are made for those only that every order lets pass."""
+        return passing(passing(pairs, "firsts", prefixes, agree), "tokens", sets, similar)
 
     def can_match(n: str, place: str, m: str, other_place: str) -> str:
         """Sizes are close enough, and enough tokens are left from the shared one on."""
@@ -153,11 +226,11 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         return f"(100 + {percent}) * least({n} - {place}, {m} - {other_place}) >= {needed} and 100 * least({n}, {m}) >= {percent} * greatest({n}, {m})"
 
     found = docs.where("doc_id is not null").mapInArrow(postings, "doc_id long, token long, place int, n int")
-    heads = found.groupBy("token").agg(F.min(F.struct("place", "doc_id", "n")).alias("head"), F.count("*").alias("uses")).where("uses > 1")
-    shared = stored(found.join(heads, "token"), "jaccard_join/shared")
+    first = found.groupBy("token").agg(F.min(F.struct("place", "doc_id", "n")).alias("head"), F.count("*").alias("uses")).where("uses > 1")
+    shared = stored(found.join(first, "token"), "jaccard_join/shared")
     stars = shared.where("doc_id <> head.doc_id and " + can_match("n", "place", "head.n", "head.place"))
     stars = stored(stars.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), "jaccard_join/stars")
-    links = stored(verified(stars), "jaccard_join/links")
+    links = verified(stars)
 
     known = components(links)
     placed = shared.select("token", "doc_id", "place", "n").join(known.toDF("doc_id", "part"), "doc_id", "left")
@@ -169,23 +242,9 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti").join(stars.toDF("b", "a"), ["a", "b"], "left_anti")
     )
-    links = links.unionByName(verified(stored(rest, "jaccard_join/rest")))
-    return with_components(docs, components(links), size)
-
-
-def with_components(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total = np.zeros(len(batch), np.int64)
-            for first, row, _ in shingle_sets(batch["text"], size):
-                found = np.bincount(row)
-                total[first : first + len(found)] = found
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(total)], names=["doc_id", "n_shingles"])
-
-    counted = docs.mapInArrow(count, "doc_id long, n_shingles long")
-    return counted.join(known.toDF("doc_id", "component_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    links = links.unionByName(verified(stored(rest, "jaccard_join/rest"))).unionByName(copies)
+    parts = components(links).toDF("doc_id", "component_id")
+    return digests.join(parts, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
