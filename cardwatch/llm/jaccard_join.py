@@ -31,6 +31,8 @@ from cardwatch.operators.lookup import broadcast_if_small
 LOAD_BITS = 22
 LOAD_PART = 1 << 16
 ORDERS = 3
+# Text that a task turns into shingles at a time; its arrays take about forty times as much memory.
+SLICE_BYTES = 2_000_000
 # Up to so many document ids are sent to all tasks, to pick texts without a shuffle; more are joined by one.
 BROADCAST_IDS = 4_000_000
 
@@ -40,7 +42,7 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
 
     A text of fewer than `size` words has one shingle, all of them; one without words has none.
     """
-    for first, last, data, offsets in text_slices(column):
+    for first, last, data, offsets in text_slices(column, SLICE_BYTES):
         data = LOWER[data]
         starts, ends, rows = word_bounds(data, offsets)
         words = word_hashes(data, starts, ends)
@@ -68,7 +70,7 @@ def token_loads(docs: DataFrame, size: int) -> np.ndarray:
         total = np.zeros(1 << LOAD_BITS, np.uint32)
         for batch in batches:
             for _, _, token in shingle_sets(batch["text"], size):
-                total += np.bincount((token >> np.uint64(64 - LOAD_BITS)).astype(np.int64), minlength=1 << LOAD_BITS).astype(np.uint32)
+                np.add.at(total, (token >> np.uint64(64 - LOAD_BITS)).astype(np.int64), 1)
         if total.any():
             # a task's table goes to one of several groups for each part, whose sums are added up after that
             shard = np.arange(n_parts) * groups + TaskContext.get().partitionId() % groups
