@@ -23,7 +23,7 @@ LEAST_LETTERS = 6
 LEAST_COUNT = 5
 # A word's form is a near word at least this many times as frequent.
 FORM_RATIO = 5
-# The tree that deals out the words is built from so many of them; all words are dealt out and searched.
+# The tree that deals out the words is built from about so many of them; all words are dealt out and searched.
 SAMPLED_WORDS = 100_000
 WORDS_PER_CELL = 40_000
 LEAF_WORDS = 48
@@ -139,7 +139,8 @@ def _cells(words: DataFrame) -> dict[int, Node]:
     sizes = {length: n for length, n in words.groupBy(F.char_length("word")).count().collect()}
     total = sum(sizes.values())
     sample: dict[int, list[str]] = {length: [] for length in sizes}
-    for (word,) in words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLED_WORDS).collect():
+    # an ordered limit would have every partition send so many words to the driver
+    for (word,) in words.select("word").where(F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < SAMPLED_WORDS).collect():
         sample[len(word)].append(word)
     share, number, trees = min(1.0, SAMPLED_WORDS / max(total, 1)), 0, {}
     everything = np.zeros(DIMENSIONS, np.int16), np.full(DIMENSIONS, MOST, np.int16)
