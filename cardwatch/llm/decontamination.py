@@ -12,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.arrays import text_slices, word_bounds, word_hashes
 from cardwatch.llm.suffix_dedup import gathered
-from cardwatch.llm.tables import documents
+from cardwatch.llm.tables import documents, free_name
 from cardwatch.sources.tables import read_table
 
 # Items of fewer words match nothing.
@@ -152,17 +153,44 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     empty texts match nothing. Repeated rows give repeated results. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
-    n_blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
     result = None
-    for block in range(n_blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).toArrow()
-        found = leaks_of_block(docs, TestItems(own["item_id"].to_pylist(), own["text"].combine_chunks()))
+    for block in item_blocks(items):
+        found = leaks_of_block(docs, block)
         result = found if result is None else result.unionByName(found)
     return result
 
 
-def leaks_of_block(docs: DataFrame, items: TestItems) -> DataFrame:
-    sparkContext = docs.sparkSession.sparkContext
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of `docs` whose texts hold no copy of an item, as `leaked_items` finds them.
+
+    Each row is judged by its own text, so rows with a null or repeated doc_id are too. Texts are read
+    in place: no rows are shuffled. Null and empty texts stay.
+    """
+    lowered, clean = free_name(docs), docs
+    for block in item_blocks(items):
+        shared, slice_bytes = ranked(docs.select(F.lower("text").alias("text")), block)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared, slice_bytes=slice_bytes) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held = np.zeros(len(batch), bool)
+                for first, words, rows in plain_words(batch[lowered], slice_bytes):
+                    held[first + shared.value.matches(words, rows)[0]] = True
+                yield batch.drop_columns([lowered]).filter(pa.array(~held))
+
+        clean = clean.withColumn(lowered, F.lower("text")).mapInArrow(keep, docs.schema)
+    return clean
+
+
+def item_blocks(items: DataFrame) -> Iterator[TestItems]:
+    n_blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
+    for block in range(n_blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).toArrow()
+        yield TestItems(own["item_id"].to_pylist(), own["text"].combine_chunks())
+
+
+def ranked(texts: DataFrame, items: TestItems) -> tuple[Broadcast[TestItems], int]:
+    """The items with their seeds chosen by how often the texts use them, sent to every task, and the bytes of text to search at a time."""
+    sparkContext = texts.sparkSession.sparkContext
     every = sparkContext.broadcast(items.seed)
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,10 +203,13 @@ def leaks_of_block(docs: DataFrame, items: TestItems) -> DataFrame:
             some = np.flatnonzero(total[:-1])
             yield pa.RecordBatch.from_arrays([pa.array(known[some].view(np.int64)), pa.array(total[some])], names=["seed", "uses"])
 
-    counted = docs.select("text").mapInArrow(uses, "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses"))
+    counted = texts.select("text").mapInArrow(uses, "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses"))
     items.keep_rarest({r["seed"]: r["uses"] for r in counted.collect()})
-    shared = sparkContext.broadcast(items)
-    slice_bytes = 2_000_000_000 // max(500, len(items.ids))  # a word can be a seed of many items
+    return sparkContext.broadcast(items), 2_000_000_000 // max(500, len(items.ids))  # a word can be a seed of many items
+
+
+def leaks_of_block(docs: DataFrame, items: TestItems) -> DataFrame:
+    shared, slice_bytes = ranked(docs, items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.tables import documents, shards_for, stored
@@ -92,14 +92,17 @@ def merge_shard(history: pd.DataFrame, arrivals: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([merged, history[untouched], arrivals[~member]])[["text_sha256", "keep_id", "keep_chars", "group_size"]]
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the text without white space; null counts as empty."""
+    return F.unhex(F.sha2(F.translate(F.coalesce(text, F.lit("")), " \t\n\x0b\x0c\r", ""), 256))
+
+
 def digests(docs: DataFrame) -> DataFrame:
-    """doc_id, SHA-256 of the text without white space (null: empty), and the text's length in characters."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    bare = F.translate(text, " \t\n\x0b\x0c\r", "")
+    """doc_id, digest of the text, and the text's length in characters."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.unhex(F.sha2(bare, 256)).alias("text_sha256"),
-        F.char_length(text).cast("long").alias("chars"),
+        text_digest(F.col("text")).alias("text_sha256"),
+        F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("chars"),
     )
 
 
@@ -129,7 +132,7 @@ def exact_dedup(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     Rows of `history` (doc_id, text) take part in the groups but are not
     returned; without it, the older half of `docs` by doc_id is the history.
     A null text counts as empty. Rows that repeat both doc_id and text are all
-    kept when their doc_id is; a null doc_id never wins against another. Other
+    kept when their doc_id is; of equally long texts one with a null doc_id stays last. Other
     columns are ignored, and an empty table gives an empty result.
     """
     keyed = stored(digests(docs), "exact_dedup/digests")

@@ -30,3 +30,8 @@ def text_bytes(docs: DataFrame) -> int:
 def shards_for(size: float, per_shard: float, least: int = 64) -> int:
     """How many shards keep each near `per_shard`; never so few that a cluster would idle."""
     return max(least, math.ceil(size / per_shard))
+
+
+def free_name(df: DataFrame) -> str:
+    """A column name that `df` doesn't have: longer than all of its names."""
+    return "_" * (1 + max(map(len, df.columns), default=0))
