@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cardwatch.plans import messages, models, streams, transactions
+from cardwatch.plans import cards, messages, models, streams, transactions
 from cardwatch.session import local_session
 
-PLAN_MODULES = [transactions, messages, models, streams]
+PLAN_MODULES = [transactions, cards, messages, models, streams]
 
 
 def jobs() -> dict:

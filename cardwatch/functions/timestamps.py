@@ -55,3 +55,9 @@ def late_night(hour: Column, before: int = 6, after: int = 20) -> Column:
 def day_of_week(ts: Column, monday_zero: bool = False) -> Column:
     """Day of week: Sunday 1 to Saturday 7, or with `monday_zero` Monday 0 to Sunday 6."""
     return F.weekday(ts) if monday_zero else F.dayofweek(ts)
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time, as a long that no session time zone shifts."""
+    seconds = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")

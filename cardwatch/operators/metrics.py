@@ -112,3 +112,23 @@ def auc_roc(df: DataFrame, label: str = "is_fraud", score: Column | str = "score
         F.coalesce("negatives", F.lit(0).cast("bigint")).alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_pairs2").cast("double") / denom).alias("auc"),
     )
+
+
+def threshold_curve(df: DataFrame, label: str = "is_fraud", score: str = "score") -> DataFrame:
+    """Per distinct score: alerts and hits if every row from that score on were alerted, precision, recall and F1.
+
+    `chosen` marks the threshold with the highest F1, of equal ones the highest threshold.
+    """
+    per_score = df.groupBy(F.col(score).alias("threshold")).agg(F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("hits"))
+    ranked = running_totals(per_score, [F.col("threshold").desc()], ["n", "hits"])
+    totals = ranked.agg(F.sum("n").alias("rows"), F.sum("hits").alias("frauds"))
+    curve = ranked.select(
+        "threshold", totals.select("rows").scalar().alias("rows"), totals.select("frauds").scalar().alias("frauds"),
+        (F.col("n_before") + F.col("n")).alias("alerts"), (F.col("hits_before") + F.col("hits")).alias("tp"),
+    )
+    curve = curve.select(
+        "*", (F.col("tp") / F.col("alerts")).alias("precision"), F.try_divide(F.col("tp").cast("double"), F.col("frauds").cast("double")).alias("recall"),
+        (2 * F.col("tp") / (F.col("alerts") + F.col("frauds"))).alias("f1"),
+    )
+    best = curve.agg(F.max_by("threshold", F.struct("f1", "threshold")).alias("best")).scalar()
+    return curve.withColumn("chosen", F.col("threshold") == best)

@@ -28,6 +28,8 @@ from cardwatch.operators.split import is_test_row
 from cardwatch.schema import BASIC_FEATURES
 
 LABEL = "is_fraud"
+# Option saved with a model: the score from which its predictions are fraud.
+ALERT_THRESHOLD = "alert_threshold"
 
 
 def random_forest() -> RandomForestClassifier:
@@ -68,13 +70,17 @@ def with_assembler(estimator) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=BASIC_FEATURES, outputCol="features"), estimator])
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Attach `prediction` (0/1) and `score`: the class-1 probability, or the margin for a linear SVM."""
+def score(model: PipelineModel, df: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Attach `prediction` (0/1) and `score`: the class-1 probability, or the margin for a linear SVM.
+
+    With a `threshold`, scores from it on are predicted as fraud, instead of by the model's own cut-off.
+    """
     out = model.transform(df)
-    source = "probability" if "probability" in out.columns else "rawPrediction"
+    value = vector_to_array(F.col("probability" if "probability" in out.columns else "rawPrediction")).getItem(1)
+    predicted = F.col("prediction") if threshold is None else value >= threshold
     return out.withColumns({
-        "prediction": F.col("prediction").cast("int"),
-        "score": vector_to_array(F.col(source)).getItem(1),
+        "prediction": predicted.cast("int"),
+        "score": value,
     }).drop("features", "rawPrediction", "probability")
 
 
@@ -196,7 +202,7 @@ def load_artifacts(spark: SparkSession, path: str) -> tuple[PipelineModel, Fitte
 def score_with_artifacts(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     """Score usable rows with a saved model and the feature statistics saved with it."""
     model, fitted = load_artifacts(spark, path)
-    return score(model, basic_feature_matrix(usable_rows(df), fitted))
+    return score(model, basic_feature_matrix(usable_rows(df), fitted), fitted.options.get(ALERT_THRESHOLD))
 
 
 def score_external(

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.timestamps import parse_timestamp_text
 from cardwatch.operators import encoding, features, models
+from cardwatch.operators.drift import feature_drift, feature_entries
 from cardwatch.operators.feature_parts import fit_parts
-from cardwatch.operators.metrics import auc_roc
-from cardwatch.operators.split import split_bucket, train_test
+from cardwatch.operators.intake import history_rows, validate_intake
+from cardwatch.operators.metrics import auc_roc, threshold_curve
+from cardwatch.operators.split import TEST_PERCENT, split_bucket, train_test
 from cardwatch.plans.transactions import card_txns, full_feature_frame
 from cardwatch.schema import FULL_PROFILE_COLUMNS, STORED_CODE_COLUMNS
 from cardwatch.session import job_folder
@@ -65,25 +67,49 @@ def fit_feature_artifacts(spark: SparkSession, folder: str, location: str | None
     train, _ = train_test(card_txns(spark, folder))
     fitted = features.fit_features(train)
     codes = encoding.sorted_codes(train, STORED_CODE_COLUMNS)
-    stats = fitted.stats.select(
-        F.explode(F.array(
-            F.struct(F.lit("amt_mean").alias("artifact"), F.col("amt_mean").alias("value")),
-            F.struct(F.lit("amt_stddev").alias("artifact"), F.col("amt_stddev").alias("value")),
-        )).alias("a")
-    ).select("a.artifact", F.lit(None).cast("string").alias("name"), "a.value")
-    counts = fitted.merchant_counts.select(
-        F.lit("merchant_count").alias("artifact"), F.col("merchant").alias("name"),
-        F.col("merchant_count").cast("double").alias("value"),
-    )
     dictionaries = codes.select(
         F.concat(F.lit("code_"), F.col("column_name")).alias("artifact"), F.col("value").alias("name"),
         F.col("code").cast("double").alias("value"),
     )
-    artifacts = stats.unionByName(counts).unionByName(dictionaries)
-    artifacts.write.parquet(location)
+    feature_entries(fitted).unionByName(dictionaries).write.parquet(location)
     return spark.read.parquet(location)
 
 
+def feature_drift_report(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """How far amounts and merchants of accepted requests have moved from the stored statistics, to decide when to refit.
+
+    `location` names stored artifacts; without it, they are fitted on the export and stored first.
+    """
+    if location is None:
+        location = job_folder(spark, "feature_artifacts")
+        fit_feature_artifacts(spark, folder, location)
+    stored = spark.read.parquet(location).where(~F.col("artifact").startswith("code_"))
+    requests = history_rows(validate_intake(read_table(spark, folder, "intake_requests"))).select("amt", "merchant")
+    recent = feature_entries(features.fit_features(requests))
+    return feature_drift(stored, recent)
+
+
+def choose_alert_threshold(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """What alerting from each score on would find and cost; the threshold with the best F1 is saved with the model.
+
+    The forest's scores rarely reach one half, its own cut-off. It is fitted on three fifths of the keys and judged on
+    one; the last fifth, the test rows of the other jobs, stays unseen. Whoever loads the model from `location`
+    predicts with the saved threshold.
+    """
+    bucket = split_bucket(F.col("trans_num"))
+    split = models.SplitFeatures(card_txns(spark, folder).where(bucket < 100 - TEST_PERCENT), bucket >= 100 - 2 * TEST_PERCENT)
+    try:
+        model = models.fit(split, "random_forest")
+        curve = threshold_curve(models.score(model, split.test), models.LABEL).checkpoint()
+        best = curve.where("chosen").first()
+        if best:
+            split.fitted.options[models.ALERT_THRESHOLD] = best["threshold"]
+        models.save_artifacts(model, split.fitted, location or job_folder(spark, "alert_model"))
+    finally:
+        split.release()
+    return curve
+
+
 def save_and_reload_model(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Fit the random forest, save it with its statistics, reload in a new session and rescore the test rows."""
     location = location or job_folder(spark, "saved_model")
@@ -203,5 +229,5 @@ def score_history_documents(spark: SparkSession, folder: str, location: str | No
     timed = documents.withColumn("trans_ts", parse_timestamp_text(F.col("trans_date_trans_time")))
     inputs = features.with_basic_features(timed, fitted, "trans_ts").fillna(0, ["late_night_transaction"])
     verdicts = posixpath.join(output, "verdicts")
-    models.score(model, inputs).select(*VERDICT_COLUMNS).write.parquet(verdicts)
+    models.score(model, inputs, fitted.options.get(models.ALERT_THRESHOLD)).select(*VERDICT_COLUMNS).write.parquet(verdicts)
     return spark.read.parquet(verdicts)

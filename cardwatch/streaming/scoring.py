@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.codec import STATUS_OK, json_number, json_string, json_whole_number
-from cardwatch.operators.models import load_artifacts, score
+from cardwatch.operators.models import ALERT_THRESHOLD, load_artifacts, score
 from cardwatch.operators.routing import route_predictions
 from cardwatch.sources.messages import FEATURE_CHANNEL, decode_envelopes, message_records, on_channel
 from cardwatch.streaming.features import distinct_message_stream
@@ -46,8 +46,8 @@ def carried_features(bus: DataFrame, dedupe=distinct_message_stream) -> DataFram
 
 def start_scoring(spark: SparkSession, bus_stream: DataFrame, model_path: str, folder: str) -> StreamingQuery:
     """Start the scoring stream with the model saved at `model_path`."""
-    model, _ = load_artifacts(spark, model_path)
-    scored = score(model, carried_features(bus_stream)).select("message_id", "trans_num", "prediction")
+    model, fitted = load_artifacts(spark, model_path)
+    scored = score(model, carried_features(bus_stream), fitted.options.get(ALERT_THRESHOLD)).select("message_id", "trans_num", "prediction")
     results_path = posixpath.join(folder, "results")
     alerts_path = posixpath.join(folder, "alerts")
 
