@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -65,9 +66,12 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
-def best_terms(rows: np.ndarray, terms: np.ndarray, label: np.ndarray) -> np.ndarray:
+def best_terms(found: list[np.ndarray], label: np.ndarray) -> np.ndarray:
     """The terms whose share of documents differs most between the labels, by their chi-squared statistic."""
-    in_one, in_all = (np.bincount(terms[keep], minlength=1 << HASH_BITS) for keep in (label[rows] == 1, slice(None)))
+    in_all, in_one = np.zeros((2, 1 << HASH_BITS), np.int64)
+    for terms, one in zip(found, label == 1, strict=True):
+        in_all[terms] += 1
+        in_one[terms] += one
     share = label.mean()
     expected = in_all * share
     chi = (in_one - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9)
@@ -76,16 +80,17 @@ def best_terms(rows: np.ndarray, terms: np.ndarray, label: np.ndarray) -> np.nda
     return best[chi[best] > 0]
 
 
-def fit(rows: np.ndarray, terms: np.ndarray, label: np.ndarray, seed: int = 7) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss; `rows` and `terms` are distinct pairs."""
+def fit(found: list[np.ndarray], label: np.ndarray, seed: int = 7) -> FactorizationMachine:
+    """Fit by Adam on the logistic loss; `found` holds the distinct terms of each document."""
     column = np.full(1 << HASH_BITS, -1, np.int32)
     prior = float(np.clip(label.mean() if len(label) else 0, 1e-4, 1 - 1e-4))
-    best = best_terms(rows, terms, label) if 0 < label.sum() < len(label) else np.zeros(0, np.int64)
+    best = best_terms(found, label) if 0 < label.sum() < len(label) else np.zeros(0, np.int64)
     column[best] = np.arange(len(best))
     n = max(1, len(best))
     x = np.zeros((len(label), n), np.float32)
-    at = column[terms]
-    x[rows[at >= 0], at[at >= 0]] = 1
+    for row, terms in zip(x, found, strict=True):
+        at = column[terms]
+        row[at[at >= 0]] = 1
     rng = np.random.default_rng(seed)
     params = [np.array([np.log(prior / (1 - prior))]), np.zeros(n), rng.normal(0, 0.05, (n, FACTORS))]
     decay = [0, 1e-4, 1e-3]
@@ -129,11 +134,10 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
                 lists += [(pairs[a:b] & ((1 << HASH_BITS) - 1)).astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["toxic"], pa.array(lists, pa.binary())], names=["doc_id", "toxic", "terms"])
 
-    fitted = sample.select("doc_id", "text", "toxic").mapInArrow(terms_of, "doc_id long, toxic int, terms binary").toPandas()
-    fitted = fitted.sort_values(["doc_id", "terms"])  # tasks end in any order
-    lists = [np.frombuffer(x, np.int32) for x in fitted["terms"]]
-    rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
-    return fit(rows, np.concatenate([*lists, np.zeros(0, np.int32)]), fitted["toxic"].to_numpy(np.float64))
+    fitted = sample.select("doc_id", "text", "toxic").mapInArrow(terms_of, "doc_id long, toxic int, terms binary").toArrow()
+    order = pc.sort_indices(fitted, [("doc_id", "ascending"), ("terms", "ascending")]).to_numpy()  # tasks end in any order
+    lists = [np.frombuffer(x.as_buffer(), np.int32) for x in fitted["terms"]]
+    return fit([lists[i] for i in order], fitted["toxic"].to_numpy().astype(np.float64)[order])
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine, name: str = "toxicity") -> DataFrame:
