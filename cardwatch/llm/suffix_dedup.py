@@ -5,8 +5,9 @@ its anchor. Neighbouring strings mostly share theirs and form a stretch; equal
 strings have equal anchors wherever they lie. A first pass finds the anchors that
 occur more than once, so that only the stretches around these are compared. Those of
 one anchor meet in one shard. There, strings of a stretch that occurs again as a whole
-are repeated, and one copy of each differing stretch goes into a text whose suffix array
-puts equal strings side by side.
+are repeated. Differing stretches are cut down to where they may repeat, and one copy of
+each piece that still differs goes into a text whose suffix array puts equal strings side
+by side.
 """
 
 from __future__ import annotations
@@ -147,28 +148,53 @@ def repeated_strings(text: np.ndarray, size: np.ndarray) -> np.ndarray:
     return found[begins]
 
 
+def runs_in(again: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretch, first string in it and number of strings of each run of strings that are `again`, in stretches of `size` strings."""
+    owner = np.repeat(np.arange(len(size)), size)
+    new = np.r_[True, owner[1:] != owner[:-1]][: len(owner)]
+    begin = np.flatnonzero(again & (new | ~np.r_[False, again[:-1]][: len(again)]))
+    stops = np.flatnonzero(np.r_[~again | new, True])
+    run = stops[np.searchsorted(stops, begin, "right")] - begin
+    return owner[begin], begin - (np.cumsum(size) - size)[owner[begin]], run
+
+
+def kinds_of(anchor: np.ndarray, content: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which stretches occur again as a whole, and one copy of each that may share strings with a differing one or with itself."""
+    _, first, group, count = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+    _, kind, kinds = np.unique(anchor[first], return_inverse=True, return_counts=True)
+    first = first[(kinds[kind] > 1) | twice[first]]
+    return count[group] > 1, first[np.argsort(anchor[first], kind="stable")]
+
+
 def compare_stretches(shard: pa.Table) -> pa.Table:
-    """Key and span (first byte * 2**32 + bytes) of repeated strings of one shard."""
+    """Key and span (first byte * 2**32 + bytes) of repeated strings of one shard.
+
+    Differing stretches are first cut down to the runs of strings whose hash occurs again. These runs
+    are often equal as a whole, so that little text is left for the suffix array.
+    """
     anchor, content, text = unpacked(shard, "anchor", np.uint64), unpacked(shard, "content", np.uint64), unpacked(shard, "text", np.uint8)
     key, start, size = unpacked(shard, "key", np.int64), unpacked(shard, "start", np.int32).astype(np.int64), unpacked(shard, "size", np.int32).astype(np.int64)
+    twice = unpacked(shard, "twice", np.bool_)
+    keys, spans = [unpacked(shard, "known_key", np.int64)], [unpacked(shard, "known_span", np.int64)]
+
+    def found(stretch: np.ndarray, begin: np.ndarray, run: np.ndarray) -> None:
+        keys.append(key[stretch])
+        spans.append(((start[stretch] + begin) << 32) | (run + LENGTH - 1))
+
+    whole, first = kinds_of(anchor, content, twice)
+    found(np.flatnonzero(whole), np.zeros(whole.sum(), np.int64), size[whole])
     length = size + LENGTH - 1
-    _, first, group, count = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
-    whole = count[group] > 1
-    # one copy of each stretch whose anchor has differing ones or lies in it twice
-    _, kind, kinds = np.unique(anchor[first], return_inverse=True, return_counts=True)
-    first = first[(kinds[kind] > 1) | unpacked(shard, "twice", np.bool_)[first]]
-    first = first[np.argsort(anchor[first], kind="stable")]
-    keys, spans = [unpacked(shard, "known_key", np.int64), key[whole]], [unpacked(shard, "known_span", np.int64), (start[whole] << 32) | length[whole]]
+    place = np.cumsum(length) - length
+    strings = gathered(np.arange(len(text)), place[first], size[first])
+    _, group, count = np.unique(range_hashes(text, strings, strings + LENGTH), return_inverse=True, return_counts=True)
+    stretch, begin, run = runs_in(count[group] > 1, size[first])
+    stretch = first[stretch]
+    at, length = place[stretch] + begin, run + LENGTH - 1
+    whole, first = kinds_of(anchor[stretch], range_hashes(text, at, at + length), twice[stretch])
+    found(stretch[whole], begin[whole], run[whole])
     if len(first):
-        again = repeated_strings(gathered(text, (np.cumsum(length) - length)[first], length[first]), size[first])
-        owner, place = np.repeat(first, size[first]), gathered(np.arange(size.max()), np.zeros(len(first), np.int64), size[first])
-        begin = again.copy()
-        begin[1:] &= ~again[:-1] | (owner[1:] != owner[:-1])
-        begin = np.flatnonzero(begin)
-        stops = np.flatnonzero(np.r_[~again | np.r_[True, owner[1:] != owner[:-1]], True])
-        run = stops[np.searchsorted(stops, begin, "right")] - begin
-        keys.append(key[owner[begin]])
-        spans.append(((start[owner[begin]] + place[begin]) << 32) | (run + LENGTH - 1))
+        part, inner, again = runs_in(repeated_strings(gathered(text, at[first], length[first]), run[first]), run[first])
+        found(stretch[first[part]], begin[first[part]] + inner, again)
     return pa.table({"key": np.concatenate(keys), "span": np.concatenate(spans)})
 
 

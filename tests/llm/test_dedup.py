@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardwatch.llm import suffix_dedup
 from cardwatch.llm.exact_dedup import PerfectHash, exact_dedup
 from cardwatch.llm.jaccard_join import jaccard_groups
 from cardwatch.llm.line_dedup import LEAST_CHARS, remove_repeated_lines
@@ -84,6 +85,22 @@ def test_repeated_strings(spark):
     assert [(*r[:4], bytes(r[4])) for r in rows_of(remove_repeated_strings(frame(spark, rows)))] == want
 
 
+def test_pieces_that_repeat_whole_need_no_suffix_array(monkeypatch):
+    rng = random.Random(12)
+    passage = rng.randbytes(400).hex()[:400]  # made up, like the text around it
+    texts = [rng.randbytes(150).hex() + passage + rng.randbytes(150).hex() for _ in range(3)]
+    starts = [suffix_dedup.stretches(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[2].tolist() for t in texts]
+    batch = pa.RecordBatch.from_pydict({"key": [1, 2, 3], "text": texts, "starts": pa.array(starts, pa.list_(pa.int32()))})
+    sorted_bytes = []
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda text: sorted_bytes.append(len(text)) or suffix_array(text))
+    found = suffix_dedup.compare_stretches(pa.Table.from_batches(suffix_dedup.texts_of(1)([batch])))
+    covered = defaultdict(set)
+    for key, span in zip(*found.to_pydict().values()):
+        covered[key].update(range(span >> 32, (span >> 32) + span % (1 << 32)))
+    assert covered == {key: set(range(300, 700)) for key in (1, 2, 3)}
+    assert sum(sorted_bytes) == 0
+
+
 @pytest.mark.parametrize("percent,size", [(90, 3), (80, 5)])
 def test_similar_sets(spark, percent, size):
     rows = documents()
