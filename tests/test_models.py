@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
 from cardwatch.operators import models
 from cardwatch.plans import models as model_jobs
-from cardwatch.plans.transactions import feature_matrix_full
-from cardwatch.schema import FULL_PROFILE_COLUMNS
+from cardwatch.plans.transactions import card_txns, feature_matrix_full
+from cardwatch.schema import BASIC_FEATURES, FULL_PROFILE_COLUMNS
 from cardwatch.session import job_folder
 
 
@@ -27,6 +29,29 @@ def test_logistic_regression_learns(logistic):
     assert logistic["tp"] > 0 and logistic["auc"] > 0.75
 
 
+def test_boosted_trees_take_equal_rows_once(spark, small_tables, monkeypatch):
+    seen = []
+
+    class Watched(GBTClassifier):
+        def _fit(self, dataset):
+            seen.append(dataset.count())
+            return super()._fit(dataset)
+
+    options = {"labelCol": "is_fraud", "maxIter": 3, "seed": 42}
+    monkeypatch.setitem(models.ESTIMATORS, "gbt", lambda: Watched(**options))
+    rows = card_txns(spark, small_tables)
+    copies = rows.crossJoin(spark.range(3).select(F.col("id").alias("copy"))).drop("copy")
+    split = models.SplitFeatures(copies)
+    try:
+        found = models.score(models.fit(split, "gbt"), split.test).select("id", "score").distinct().collect()
+        plain = models.with_assembler(GBTClassifier(**options)).fit(split.train)
+        expected = dict(models.score(plain, split.test).select("id", "score").distinct().collect())
+        assert seen == [split.train.select(*BASIC_FEATURES, "is_fraud").distinct().count()]
+        assert {r["id"]: pytest.approx(r["score"]) for r in found} == expected
+    finally:
+        split.release()
+
+
 def test_saved_model_predicts_the_same_after_reload(spark, small_tables):
     out = model_jobs.save_and_reload_model(spark, small_tables).collect()
     assert out and all(r["prediction_before"] == r["prediction_after"] for r in out)
