@@ -51,6 +51,11 @@ class Pieces:
     bytes_: np.ndarray  # ids of the 256 byte pieces
     texts: list[bytes]  # by id
 
+    def __post_init__(self):
+        # whether any piece's hash begins so; most strings aren't pieces and need no search
+        self.begun = np.zeros(1 << 20, bool)
+        self.begun[self.hashes >> np.uint64(44)] = True
+
     @classmethod
     def from_model(cls, path: str) -> Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -93,8 +98,12 @@ class Pieces:
         for size in range(1, min(found.shape[1], len(codes) + 1)):
             at = np.arange(len(codes) - size + 1)
             hashes = range_hashes(codes, at, at + size)
-            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            found[: len(at), size] = np.where(self.hashes[place] == hashes, self.of_hash[place], UNKNOWN if size == 1 else NOTHING)
+            at = np.flatnonzero(self.begun[hashes >> np.uint64(44)])
+            place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+            same = self.hashes[place] == hashes[at]
+            if size == 1:
+                found[: len(hashes), size] = UNKNOWN
+            found[at[same], size] = self.of_hash[place[same]]
         return found
 
     def agree(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -146,8 +155,15 @@ class Pieces:
             found[i] = path
         for i in np.flatnonzero(size > CHUNK):
             found[i] = self.scan(pieces, int(first[i]), int(first[i] + size[i]))
-        starts = first
-        return [self.to_ids(path, codes[a : a + n]) for path, a, n in zip(found, starts, size, strict=True)]
+        if not found:
+            return []
+        joined = np.concatenate(found)
+        ends = np.cumsum(list(map(len, found)))
+        ids = self.ids[np.maximum(joined, 0)].astype(np.int32)
+        result = [ids[a:b] for a, b in pairwise([0, *ends.tolist()])]
+        for i in np.unique(np.searchsorted(ends, np.flatnonzero(joined < 0), "right")):
+            result[i] = self.with_bytes(found[i], codes[first[i] : first[i] + size[i]])
+        return result
 
     def read_back(self, last: np.ndarray, at: np.ndarray, down_to: np.ndarray) -> list[np.ndarray]:
         """The pieces of each lane's path that end at `at` and before."""
@@ -196,10 +212,8 @@ class Pieces:
             lane, at = offset[k] + state, states[k][state][1]
         return np.concatenate([*parts, *self.read_back(last[lane : lane + 1], np.array([end - at]), np.zeros(1, np.int64))])
 
-    def to_ids(self, path: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    def with_bytes(self, path: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Vocabulary ids; a character without a piece becomes its bytes."""
-        if (path >= 0).all():
-            return self.ids[path].astype(np.int32)
         at = np.cumsum(self.size_of(path)) - self.size_of(path)
         parts = [[self.ids[p]] if p >= 0 else self.bytes_[list(chr(codes[i]).encode())] for p, i in zip(path, at, strict=True)]
         return np.concatenate(parts).astype(np.int32)

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -55,6 +56,15 @@ def test_piece_ids_equal_the_library_and_decode(spark):
     assert [x.tolist() for x in encoder(pieces)(long)] == library.encode(long)
 
 
+def test_few_strings_are_searched_among_the_pieces(monkeypatch):
+    pieces, searched = Pieces.from_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), []
+    search = np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *rest: searched.append(np.size(v)) or search(a, v, *rest))
+    text = "".join(random.Random(13).choices("abcdefghij☃", k=5000))
+    found = pieces.starting(np.array([ord(c) for c in text], np.uint64))
+    assert sum(searched) < 1.2 * (found >= 0).sum() + 5000
+
+
 def test_copies_of_items_are_found_when_edited(spark):
     rng = random.Random(6)
     items = [(k, " ".join(words(rng, 40))) for k in range(20)] + [(98, None), (99, "too short")]
