@@ -8,14 +8,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardwatch.llm import language_model
+from cardwatch.llm.arrays import text_slices
 from cardwatch.llm.decontamination import leaked_items
-from cardwatch.llm.language_model import text_scores
+from cardwatch.llm.language_model import Adam, AttentionModel, Subwords, text_scores
 from cardwatch.llm.sentence_pieces import Pieces, encoder, with_decoded_text, with_piece_ids
 from cardwatch.llm.token_counts import PairMerges, count_tokens
 from cardwatch.llm.toxicity import train, with_toxicity
@@ -133,6 +135,39 @@ def test_text_scores(spark, merges):
     assert text_scores(frame(spark, []), F.lit(True), merges).count() == 0
 
 
+def test_words_are_split_into_subwords_once(merges, monkeypatch):
+    split, merged = [], merges.merged
+    monkeypatch.setattr(merges, "merged", lambda data, lengths: split.append(len(lengths)) or merged(data, lengths))
+    subwords = Subwords(merges)
+
+    def encoded(texts: list[str]) -> list[list[int]]:
+        ids, sizes = subwords(*next(text_slices(pa.array(texts)))[2:])
+        return [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    first, second = ["unusually Lengthy words", "", "words"], ["lengthy words", "new words unusually"]
+    for texts in (first, second):
+        assert encoded(texts) == [[i for w in t.lower().split() for i in library.encode(" " + w, add_special_tokens=False).ids] + [merges.size] for t in texts]
+    assert split == [3, 1]
+
+
+def test_chances_of_all_subwords_add_up_to_one():
+    rng = np.random.default_rng(12)
+    n = 600  # subwords, of which some share an output
+    counts, begins = rng.integers(0, 1000, n), rng.random(n) < 0.6
+    model = AttentionModel.untrained(counts, begins)
+    model.weights += rng.normal(0, 0.2, len(model.weights)).astype(np.float32)
+    before = rng.integers(0, 30, 40)
+    ids = np.concatenate([np.append(before, i) for i in range(n)])
+    token, begin = model.scores(ids, np.repeat(np.arange(n), 41))
+    chance = np.exp(token[40::41])
+    assert chance.sum() == pytest.approx(1, rel=1e-4)
+    assert np.exp(begin[40::41]) == pytest.approx(chance[begins].sum(), rel=1e-4)
+    rare = np.argsort(counts)[:5]  # all of them share an output
+    model.fit_all(rare, np.zeros(5, int), Adam(model.weights), rng)
+    assert np.isfinite(model.scores(rare, np.zeros(5, int))[0]).all()
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, merges):
     rng = random.Random(8)
     known = words(rng, 300)
