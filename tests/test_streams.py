@@ -106,6 +106,32 @@ def test_bounded_runs_laws(spark, small_tables):
     assert sorted(per_run) == list(range(1, len(per_run) + 1))
 
 
+def test_bounded_readers_share_the_queue_and_go_on_with_new_messages(spark):
+    folder = job_folder(spark, "test_bounded_lanes")
+    landing = posixpath.join(folder, "landing")
+    _land(spark.range(130).coalesce(1), landing)
+    arriving = read_stream(spark, landing, spark.range(0).schema)
+    first = {r["id"]: r["run"] for r in read_in_runs(arriving, folder, 5).collect()}
+    assert sorted(first) == list(range(130))
+    readers = spark.read.parquet(posixpath.join(folder, "runs")).groupBy("queue_batch", "queue_lane").agg(F.count_distinct("batch_id").alias("runs"))
+    # no reader has most of the runs behind it, which would make each start slower than the one before
+    assert readers.agg(F.max("runs")).first()[0] <= max(first.values()) / 2
+    _land(spark.range(130, 142).coalesce(1), landing)
+    rows = read_in_runs(arriving, folder, 5).collect()
+    both = {r["id"]: r["run"] for r in rows}
+    assert len(rows) == 142 and sorted(both) == list(range(142))
+    assert {i: both[i] for i in first} == first
+    assert sorted(set(both.values())) == list(range(1, max(both.values()) + 1))
+
+
+def test_bounded_read_without_messages_is_empty(spark):
+    folder = job_folder(spark, "test_bounded_empty")
+    landing = posixpath.join(folder, "landing")
+    _land(spark.range(3).coalesce(1), landing)
+    none = read_in_runs(read_stream(spark, landing, spark.range(0).schema).where("id > 5"), folder, 5)
+    assert none.columns == ["id", "run"] and none.count() == 0
+
+
 def test_alert_outbox_restart_adds_no_row_twice(spark, small_tables):
     folder = job_folder(spark, "test_outbox")
     landing = posixpath.join(folder, "landing")
