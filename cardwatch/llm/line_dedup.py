@@ -13,7 +13,7 @@ those whose characters are nearly the same, in any order, are compared too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components
@@ -25,25 +25,28 @@ EDITS = 2
 LEAST_CHARS = 20
 # Characters are counted by code modulo this: an edit changes two counts by one at most.
 CLASSES = 16
-BROADCAST_IDS = 1_000_000
-
-
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Hashes of the line's own segments, and of its substrings that may be segments of a line up to `edits` shorter."""
-    keys = []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        size, longer = F.floor(other / (edits + 1)), other % (edits + 1)
-        for i in range(edits + 1):
-            # the last segments take a character more each where the length can't be divided
-            extra = F.greatest(longer - (edits + 1 - i), F.lit(0))
-            width = size + (longer >= edits + 1 - i).cast("int")
-            for shift in range(-i, i + 1):
-                if abs(shift - shorter) <= edits - i:
-                    place = i * size + extra + shift + 1
-                    own = F.lit(shorter == 0 and shift == 0)
-                    keys.append(F.struct(F.xxhash64(other, F.lit(i), F.substring(line, place, width)).alias("key"), own.alias("own")))
-    return F.array(*keys)
+# Ids of lines, or segments in common, that are sent to every task rather than shuffling lines or segments.
+BROADCAST_HASHES = 4_000_000
+
+
+def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """Per `id`: `key`, hashes of the line's own segments (`own`) and of its substrings that may be segments of a line up to `edits` shorter.
+
+    Each is a row before it is hashed: one short expression for all is compiled to faster code than one for each.
+    """
+    segments = edits + 1
+    kinds = [
+        F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
+        for shorter in range(segments) for i in range(segments) for shift in range(-i, i + 1) if abs(shift - shorter) <= edits - i
+    ]
+    length = F.char_length("line")
+    rows = lines.where(length >= LEAST_CHARS).select("id", "line", length.alias("length"), F.inline(F.array(*kinds)))
+    rows = rows.withColumn("other", F.col("length") - F.col("shorter"))
+    # the last segments take a character more each where the length can't be divided
+    size, extra = F.floor(F.col("other") / segments), F.col("other") % segments - (segments - F.col("i"))
+    place = F.col("i") * size + F.greatest(extra, F.lit(0)) + F.col("shift") + 1
+    part = F.substring("line", place, size + (extra >= 0).cast("int"))
+    return rows.select("id", F.xxhash64("other", "i", part).alias("key"), ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"))
 
 
 def character_counts(texts: DataFrame) -> DataFrame:
@@ -54,13 +57,13 @@ def character_counts(texts: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Links (a, b) between ids of `lines` (id, line) that join all lines within `edits` edits, directly or over others."""
-    length = F.char_length("line")
-    entries = lines.where(length >= LEAST_CHARS).select("id", F.inline(segment_keys(F.col("line"), length, edits)))
-    entries = stored(entries, "line_dedup/entries")
+    entries = stored(segment_keys(lines, edits), "line_dedup/entries")
     heads = entries.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("id"))).alias("head"), F.min("id").alias("low"), F.max("id").alias("high"))
-    shared = stored(entries.join(heads.where("head is not null and low < high").select("key", "head"), "key").distinct(), "line_dedup/shared")
+    heads = stored(heads.where("head is not null and low < high").select("key", "head"), "line_dedup/heads")
+    # few of all segments are in common: sent to the entries, they spare a second shuffle of those
+    shared = stored(entries.join(broadcast_if_small(heads, BROADCAST_HASHES), "key").distinct(), "line_dedup/shared")
     # few enough ids are sent to the lines, whose texts then need no shuffle
-    texts = lines.join(broadcast_if_small(shared.select("id").distinct(), BROADCAST_IDS), "id").groupBy("id").agg(F.first("line").alias("line"))
+    texts = lines.join(broadcast_if_small(shared.select("id").distinct(), BROADCAST_HASHES), "id").groupBy("id").agg(F.first("line").alias("line"))
     texts = stored(texts, "line_dedup/texts")
 
     def verified(pairs: DataFrame) -> DataFrame:

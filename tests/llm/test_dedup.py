@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardwatch.llm import suffix_dedup
+from cardwatch.llm import line_dedup, suffix_dedup
 from cardwatch.llm.exact_dedup import PerfectHash, exact_dedup
 from cardwatch.llm.jaccard_join import jaccard_groups
 from cardwatch.llm.line_dedup import LEAST_CHARS, remove_repeated_lines
@@ -156,6 +156,27 @@ def test_similar_lines(spark, edits):
     assert rows_of(remove_repeated_lines(frame(spark, rows), edits)) == want
 
 
+def test_segments_in_common_are_found_without_shuffling_all_again(spark, monkeypatch, capsys):
+    rows, plans, stored = documents(), {}, line_dedup.stored
+
+    def watched(df, job):
+        df.explain()
+        plans[job] = capsys.readouterr().out
+        return stored(df, job)
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        found = rows_of(remove_repeated_lines(frame(spark, rows)))
+        assert "BroadcastHashJoin" in plans["line_dedup/shared"] and "SortMergeJoin" not in plans["line_dedup/shared"]
+        monkeypatch.setattr(line_dedup, "BROADCAST_HASHES", 0)
+        assert rows_of(remove_repeated_lines(frame(spark, rows))) == found
+        assert "SortMergeJoin" in plans["line_dedup/shared"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 @pytest.mark.parametrize("operator", [exact_dedup, remove_repeated_passages, remove_repeated_strings, jaccard_groups, remove_repeated_lines])
 def test_empty_table_and_repeated_rows(spark, operator):
     assert operator(frame(spark, [])).count() == 0
