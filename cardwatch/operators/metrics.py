@@ -25,16 +25,25 @@ def confusion_matrix(df: DataFrame, label: str = "is_fraud", prediction: str = "
     )
 
 
-def confusion_counts(df: DataFrame, label: str = "is_fraud", prediction: str = "prediction") -> DataFrame:
-    """One row: rows, positives, tn, fp, fn, tp."""
+def _count_where(condition: Column, weight: str | None) -> Column:
+    """Rows for which `condition` holds; with a `weight`, each row stands for so many."""
+    if weight is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))).cast("bigint"), F.lit(0))
+
+
+def confusion_counts(
+    df: DataFrame, label: str = "is_fraud", prediction: str = "prediction", weight: str | None = None
+) -> DataFrame:
+    """One row: rows, positives, tn, fp, fn, tp. With a `weight`, each row stands for so many."""
     y, p = F.col(label), F.col(prediction)
     return df.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(y == 1).alias("test_frauds"),
-        F.count_if((y == 0) & (p == 0)).alias("tn"),
-        F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"),
-        F.count_if((y == 1) & (p == 1)).alias("tp"),
+        _count_where(F.lit(True), weight).alias("test_rows"),
+        _count_where(y == 1, weight).alias("test_frauds"),
+        _count_where((y == 0) & (p == 0), weight).alias("tn"),
+        _count_where((y == 0) & (p == 1), weight).alias("fp"),
+        _count_where((y == 1) & (p == 0), weight).alias("fn"),
+        _count_where((y == 1) & (p == 1), weight).alias("tp"),
     )
 
 
@@ -80,19 +89,22 @@ def classification_report(df: DataFrame, label: str = "is_fraud", prediction: st
     return out.withColumn("f1", f1).select("class", "support", "predicted", "precision", "recall", "f1")
 
 
-def auc_roc(df: DataFrame, label: str = "is_fraud", score: Column | str = "score") -> DataFrame:
+def auc_roc(
+    df: DataFrame, label: str = "is_fraud", score: Column | str = "score", weight: str | None = None
+) -> DataFrame:
     """One row: positives, negatives and the exact area under the ROC curve, ties counting half.
 
     AUC is the share of (positive, negative) pairs ranked correctly. Rows are
     first collapsed to one per distinct score (a partial aggregation, so repeated
     scores never pile up in one task); `running_totals` then gives, for each
     score, the negatives with a lower score. Sums are exact decimals, so the
-    result does not depend on row order or partitioning.
+    result does not depend on row order or partitioning. With a `weight`, each
+    row stands for so many.
     """
     s = F.col(score) if isinstance(score, str) else score
-    scored = df.select(clean_amount(s.cast("double")).alias("s"), F.col(label).alias("y")).where(F.col("s").isNotNull())
+    scored = df.select(clean_amount(s.cast("double")).alias("s"), F.col(label).alias("y"), *([weight] if weight else [])).where(F.col("s").isNotNull())
     per_score = scored.groupBy("s").agg(
-        F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
+        _count_where(F.col("y") == 1, weight).alias("pos"), _count_where(F.col("y") == 0, weight).alias("neg")
     )
     ranked = running_totals(per_score, [F.col("s").asc()], ["neg"])
     wide = "decimal(38,0)"

@@ -205,7 +205,7 @@ def quarterly_backtest(spark: SparkSession, folder: str) -> DataFrame:
         before += earlier
         split = models.SplitFeatures(rows.where(F.col("quarter") <= quarter), F.col("quarter") == quarter, parts.fitted(F.col("part") < quarter))
         try:
-            r = models.evaluate(models.score(models.fit(split, "random_forest"), split.test), "random_forest").first()
+            r = models.evaluate_model(models.fit(split, "random_forest"), split.test, "random_forest")
         finally:
             split.release()
         results.append((quarter, before, n, *(r[c] for c in ("test_frauds", "tn", "fp", "fn", "tp", "recall", "auc"))))

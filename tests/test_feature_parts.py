@@ -55,3 +55,16 @@ def test_reported_metrics_equal_those_of_the_saved_models(spark, small_tables):
         frauds, others = ([s for y, _, s in rows if y == label] for label in (1, 0))
         pairs = sum((a > b) + (a == b) / 2 for a in frauds for b in others)
         assert r["auc"] == pytest.approx(pairs / len(frauds) / len(others)) if frauds else r["auc"] is None
+
+
+def test_equal_inputs_scored_once_give_the_metrics_of_all_rows(spark, small_tables):
+    df = card_txns(spark, small_tables)
+    split = models.SplitFeatures(df.unionByName(df))
+    try:
+        model = models.fit(split, "logistic_regression")
+        want = models.evaluate(models.score(model, split.test), "logistic_regression").first()
+        assert models.evaluate_model(model, split.test, "logistic_regression") == want
+        none = models.evaluate_model(model, split.test.where("false"), "logistic_regression")
+        assert none["test_rows"] == none["tp"] == 0 and none["auc"] is None
+    finally:
+        split.release()
