@@ -177,7 +177,8 @@ def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
         try:
             for (trees, depth), found in scores.items():
                 model = models.with_assembler(models.random_forest().setNumTrees(trees).setMaxDepth(depth)).fit(split.train)
-                auc = auc_roc(models.score(model, split.test), models.LABEL).first()["auc"]
+                scored = models.score(model, models.equal_rows_as_weights(split.test))
+                auc = auc_roc(scored, models.LABEL, weight=models.WEIGHT).first()["auc"]
                 found += [] if auc is None else [auc]  # a fold with one label only has none
         finally:
             split.release()
